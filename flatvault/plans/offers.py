@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flatvault.functions.keys import micros, offer_rk, payload_hashdiff
 from flatvault.functions.prices import display_price, has_display_price, strip_unicode
-from flatvault.operators import history, offers
+from flatvault.operators import cuts, history, offers
 from flatvault.operators.history import RK
 from flatvault.operators.replay import ordinal_snapshots
 from flatvault.schema import OFFER_PAYLOAD
@@ -195,3 +195,100 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("null_key").alias("null_keys"),
         F.count_if("unpriced").alias("unpriced"),
     )
+
+
+def current_load_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's current bookmark from the append-only cut table. Reads load_cuts."""
+    return cuts.current_cuts(read_table(spark, tables_dir, "load_cuts"))
+
+
+def snapshot_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a satellite run reads: strictly after its cut, counted per snapshot. Reads offer_snapshots, load_cuts."""
+    cut = cuts.job_cut(read_table(spark, tables_dir, "load_cuts"), cuts.SAT_JOB[0])
+    inc = cuts.since_cut(_snapshots(spark, tables_dir), cut)
+    return inc.groupBy("dataflow_id").agg(F.max("dataflow_dttm").alias("dataflow_dttm"), F.count(F.lit(1)).alias("rows"))
+
+
+def advance_load_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New hub and satellite bookmarks after loading every landed row. Reads offer_snapshots, load_cuts."""
+    cut_table = read_table(spark, tables_dir, "load_cuts")
+    raw = _snapshots(spark, tables_dir)
+    out = None
+    for job, table in (cuts.HUB_JOB, cuts.SAT_JOB):
+        old = cuts.job_cut(cut_table, job)
+        newest = cuts.since_cut(raw, old).agg(F.max("dataflow_dttm").alias("m"))
+        row = newest.select(
+            F.lit(job).alias("job_nm"),
+            F.lit(table).alias("table_nm"),
+            F.lit(cuts.CUT_FIELD).alias("cut_field_nm"),
+            cuts.format_cut(F.coalesce(F.col("m"), F.lit(old).cast("timestamp_ntz"))).alias("cut_field_value"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def load_offer_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys landed after the hub cut that the hub lacks, once each. Reads offer_snapshots, offer_hub, load_cuts."""
+    cut = cuts.job_cut(read_table(spark, tables_dir, "load_cuts"), cuts.HUB_JOB[0])
+    inc = cuts.since_cut(_snapshots(spark, tables_dir), cut)
+    return offers.new_hub_keys(inc, read_table(spark, tables_dir, "offer_hub"))
+
+
+def offer_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting, snapshot count, returns and versions per key. Reads offer_snapshots."""
+    raw = _snapshots(spark, tables_dir)
+    snaps = ordinal_snapshots(offers.snapshots_of(raw), "dataflow_id", "dataflow_dttm")
+    per = (
+        offers.with_keys(raw)
+        .where(F.col(RK).isNotNull())
+        .groupBy(RK, "dataflow_id")
+        .agg(F.min("dataflow_dttm").alias("first"), F.max("dataflow_dttm").alias("last"))
+        .join(snaps.select(F.col("snap_id").alias("dataflow_id"), "idx"), "dataflow_id")
+    )
+    w = Window.partitionBy(RK).orderBy("idx")
+    gaps = per.withColumn("_gap", (F.col("idx") - F.lag("idx").over(w)) > 1)
+    life = gaps.groupBy(RK).agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if("_gap").alias("returns"),
+    )
+    versions = offers.with_keys(raw).where(F.col(RK).isNotNull()).groupBy(RK).agg(
+        F.count_distinct("hashdiff_key").alias("versions")
+    )
+    return life.join(versions, RK).select(RK, "first_seen", "last_seen", "snapshots", "returns", "versions")
+
+
+def offer_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a key's chosen price text between consecutive appearances. Reads offer_snapshots."""
+    per = offers.snapshot_key_rows(_snapshots(spark, tables_dir))
+    w = Window.partitionBy(RK).orderBy("dataflow_dttm", "dataflow_id")
+    seq = per.select(RK, "dataflow_id", "dataflow_dttm", "price").withColumn("_n", F.row_number().over(w)).withColumn(
+        "old_price", F.lag("price").over(w)
+    )
+    changed = seq.where((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price")))
+    return changed.select(
+        RK,
+        "dataflow_dttm",
+        "old_price",
+        F.col("price").alias("new_price"),
+        display_price(F.col("old_price")).alias("old_value"),
+        display_price(F.col("price")).alias("new_value"),
+    )
+
+
+def approx_active_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landed and approximate distinct offers per day (HyperLogLog++, 1% target error). Reads offer_snapshots."""
+    raw = _snapshots(spark, tables_dir)
+    return raw.groupBy(F.to_date("dataflow_dttm").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(offer_rk(), 0.01).alias("offers")
+    )
+
+
+def conform_offer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored satellite rows in the serving layout: no lineage, empty coordinates. Reads offer_versions."""
+    v = _versions(spark, tables_dir)
+    keep = [c for c in v.columns if c not in ("dataflow_id", "dataflow_dttm")]
+    return v.select(
+        *keep, F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude")
+    )
