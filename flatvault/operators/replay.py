@@ -32,18 +32,13 @@ def ordinal_snapshots(snapshots: DataFrame, id_col: str, ts_col: str) -> DataFra
     )
 
 
-def replay(present: DataFrame, snapshots: DataFrame, initial: DataFrame | None, key: str) -> DataFrame:
-    """Rows a sequential load would append, snapshot by snapshot.
+def replay_states(present: DataFrame, initial: DataFrame | None, key: str) -> DataFrame:
+    """Present rows classified against the state before them.
 
-    present:   (key, idx, hash, row)  one row per key and snapshot ordinal
-    snapshots: (idx, snap_id, snap_ts)
-    initial:   (key, hash, row) of keys live before the first snapshot, or None
-    Returns (key, idx, snap_id, snap_ts, change, hash, row, old_hash, old_row)
-    where change is 'new', 'changed' or 'deleted'; deleted rows repeat the
-    stored row. ``hash`` may be NULL; NULL hashes compare equal.
+    Adds ``change`` ('new', 'changed' or NULL for unchanged), ``_before`` and
+    ``_after`` (the stored version, as struct(h, r), before and after the row)
+    and ``next_idx``, plus the initial-state columns.
     """
-    row_type = present.schema["row"].dataType
-    hash_type = present.schema["hash"].dataType
     if initial is None:
         spark = present.sparkSession
         initial = spark.createDataFrame([], present.select(key, "hash", "row").schema)
@@ -71,6 +66,22 @@ def replay(present: DataFrame, snapshots: DataFrame, initial: DataFrame | None,
     init_state = F.struct(F.col("init_hash").alias("h"), F.col("init_row").alias("r"))
     p = p.withColumn("_before", F.coalesce(F.last("_v", ignorenulls=True).over(before), init_state))
     p = p.withColumn("_after", F.coalesce(F.last("_v", ignorenulls=True).over(upto), init_state))
+    return p, init
+
+
+def replay(present: DataFrame, snapshots: DataFrame, initial: DataFrame | None, key: str) -> DataFrame:
+    """Rows a sequential load would append, snapshot by snapshot.
+
+    present:   (key, idx, hash, row)  one row per key and snapshot ordinal
+    snapshots: (idx, snap_id, snap_ts)
+    initial:   (key, hash, row) of keys live before the first snapshot, or None
+    Returns (key, idx, snap_id, snap_ts, change, hash, row, old_hash, old_row)
+    where change is 'new', 'changed' or 'deleted'; deleted rows repeat the
+    stored row. ``hash`` may be NULL; NULL hashes compare equal.
+    """
+    row_type = present.schema["row"].dataType
+    hash_type = present.schema["hash"].dataType
+    p, init = replay_states(present, initial, key)
 
     versions = p.where(F.col("change").isNotNull()).select(
         F.col(key),
