@@ -46,10 +46,14 @@ def live_rows(versions: DataFrame, key: str = RK) -> DataFrame:
 def close_versions(versions: DataFrame, key: str = RK) -> DataFrame:
     """Distinct rows with ``actual_flg`` rebuilt: 1 on each key's current row, 0 elsewhere.
 
-    Rows per key are bounded by the number of loads, so a window per key is safe.
+    Rows that differ only in the stored flag are one row. Rows per key are
+    bounded by the number of loads, so a window per key is safe.
     """
-    distinct = versions.where(F.col(key).isNotNull()).dropDuplicates()
-    w = Window.partitionBy(key).orderBy(*current_order_key())
+    distinct = versions.where(F.col(key).isNotNull()).dropDuplicates([c for c in versions.columns if c != "actual_flg"])
+    # Ties beyond the contract's order (same time, flag and hash) break on the
+    # remaining columns in table order, as in ``current_rows``.
+    rest = [F.col(c) for c in versions.columns if c not in (key, "actual_flg")]
+    w = Window.partitionBy(key).orderBy(*current_order_key(), *rest)
     return distinct.withColumn(
         "actual_flg", F.when(F.row_number().over(w) == 1, F.lit(1)).otherwise(F.lit(0)).cast("smallint")
     )
