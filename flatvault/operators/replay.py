@@ -33,40 +33,44 @@ def ordinal_snapshots(snapshots: DataFrame, id_col: str, ts_col: str) -> DataFra
 
 
 def replay_states(present: DataFrame, initial: DataFrame | None, key: str) -> DataFrame:
-    """Present rows classified against the state before them.
+    """Present rows, plus one pseudo-row per initially live key, classified in one window pass.
 
-    Adds ``change`` ('new', 'changed' or NULL for unchanged), ``_before`` and
-    ``_after`` (the stored version, as struct(h, r), before and after the row)
-    and ``next_idx``, plus the initial-state columns.
+    The initial state enters as a row at ordinal -1 (``is_init``), so the stored
+    history and the snapshots are read by the same ``lag``/``lead``/``last``
+    window over one shuffle by key. Adds ``change`` ('new', 'changed', or NULL
+    for unchanged and for the pseudo-rows), ``next_idx``, and ``_before`` /
+    ``_after``: the stored version, as struct(h, r), before and after the row.
     """
-    if initial is None:
-        spark = present.sparkSession
-        initial = spark.createDataFrame([], present.select(key, "hash", "row").schema)
-    init = initial.select(
-        F.col(key), F.col("hash").alias("init_hash"), F.col("row").alias("init_row"), F.lit(True).alias("init_live")
-    )
+    rows = present.withColumn("is_init", F.lit(False))
+    if initial is not None:
+        extra = [c for c in present.columns if c not in (key, "idx", "hash", "row")]
+        init = initial.select(
+            F.col(key), F.lit(-1).alias("idx"), F.col("hash"), F.col("row"),
+            *[F.lit(None).cast(present.schema[c].dataType).alias(c) for c in extra],
+        ).withColumn("is_init", F.lit(True))
+        rows = rows.unionByName(init)
     w = Window.partitionBy(key).orderBy("idx")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-
-    p = present.join(init, key, "left")
     p = (
-        p.withColumn("prev_idx", F.lag("idx").over(w))
+        rows.withColumn("prev_idx", F.lag("idx").over(w))
         .withColumn("prev_hash", F.lag("hash").over(w))
         .withColumn("next_idx", F.lead("idx").over(w))
     )
-    first_is_initial = F.col("prev_idx").isNull() & (F.col("idx") == 0) & F.col("init_live").isNotNull()
-    contiguous = F.col("prev_idx") == F.col("idx") - 1
-    prev_live = F.coalesce(contiguous, F.lit(False)) | first_is_initial
-    cmp_hash = F.when(first_is_initial, F.col("init_hash")).otherwise(F.col("prev_hash"))
-    change = F.when(~prev_live, F.lit("new")).when(~cmp_hash.eqNullSafe(F.col("hash")), F.lit("changed"))
+    # The key was live right before this snapshot iff it sat in the previous one
+    # (or, for the first snapshot, in the initial state).
+    prev_live = F.coalesce(F.col("prev_idx") == F.col("idx") - 1, F.lit(False))
+    change = (
+        F.when(F.col("is_init"), F.lit(None).cast("string"))
+        .when(~prev_live, F.lit("new"))
+        .when(~F.col("prev_hash").eqNullSafe(F.col("hash")), F.lit("changed"))
+    )
     p = p.withColumn("change", change)
-    version_row = F.when(F.col("change").isNotNull(), F.struct(F.col("hash").alias("h"), F.col("row").alias("r")))
-    p = p.withColumn("_v", version_row)
-    init_state = F.struct(F.col("init_hash").alias("h"), F.col("init_row").alias("r"))
-    p = p.withColumn("_before", F.coalesce(F.last("_v", ignorenulls=True).over(before), init_state))
-    p = p.withColumn("_after", F.coalesce(F.last("_v", ignorenulls=True).over(upto), init_state))
-    return p, init
+    stored = F.col("is_init") | F.col("change").isNotNull()
+    p = p.withColumn("_v", F.when(stored, F.struct(F.col("hash").alias("h"), F.col("row").alias("r"))))
+    p = p.withColumn("_before", F.last("_v", ignorenulls=True).over(before))
+    p = p.withColumn("_after", F.last("_v", ignorenulls=True).over(upto))
+    return p
 
 
 def replay(present: DataFrame, snapshots: DataFrame, initial: DataFrame | None, key: str) -> DataFrame:
@@ -78,39 +82,36 @@ def replay(present: DataFrame, snapshots: DataFrame, initial: DataFrame | None,
     Returns (key, idx, snap_id, snap_ts, change, hash, row, old_hash, old_row)
     where change is 'new', 'changed' or 'deleted'; deleted rows repeat the
     stored row. ``hash`` may be NULL; NULL hashes compare equal.
-    """
-    row_type = present.schema["row"].dataType
-    hash_type = present.schema["hash"].dataType
-    p, init = replay_states(present, initial, key)
 
-    versions = p.where(F.col("change").isNotNull()).select(
-        F.col(key),
-        F.col("idx"),
-        F.col("change"),
-        F.col("hash"),
-        F.col("row"),
-        F.when(F.col("change") == "changed", F.col("_before.h")).alias("old_hash"),
-        F.when(F.col("change") == "changed", F.col("_before.r")).alias("old_row"),
+    Each input row yields at most two output rows (its version, and a
+    tombstone in the next snapshot when the key vanishes there), emitted with
+    one ``explode`` so the window result is consumed once.
+    """
+    p = replay_states(present, initial, key)
+    version = F.when(
+        F.col("change").isNotNull(),
+        F.struct(
+            F.col("idx").alias("idx"),
+            F.col("change").alias("change"),
+            F.col("hash").alias("hash"),
+            F.col("row").alias("row"),
+            F.when(F.col("change") == "changed", F.col("_before.h")).alias("old_hash"),
+            F.when(F.col("change") == "changed", F.col("_before.r")).alias("old_row"),
+        ),
     )
     vanish = F.col("next_idx").isNull() | (F.col("next_idx") > F.col("idx") + 1)
-    gone_later = p.where(vanish).select(
-        F.col(key),
-        (F.col("idx") + 1).alias("idx"),
-        F.lit("deleted").alias("change"),
-        F.col("_after.h").alias("hash"),
-        F.col("_after.r").alias("row"),
-        F.lit(None).cast(hash_type).alias("old_hash"),
-        F.lit(None).cast(row_type).alias("old_row"),
-    )
-    gone_first = init.join(present.where(F.col("idx") == 0).select(key), key, "left_anti").select(
-        F.col(key),
-        F.lit(0).alias("idx"),
-        F.lit("deleted").alias("change"),
-        F.col("init_hash").alias("hash"),
-        F.col("init_row").alias("row"),
-        F.lit(None).cast(hash_type).alias("old_hash"),
-        F.lit(None).cast(row_type).alias("old_row"),
+    tombstone = F.when(
+        vanish,
+        F.struct(
+            (F.col("idx") + 1).alias("idx"),
+            F.lit("deleted").alias("change"),
+            F.col("_after.h").alias("hash"),
+            F.col("_after.r").alias("row"),
+            F.lit(None).cast(p.schema["hash"].dataType).alias("old_hash"),
+            F.lit(None).cast(p.schema["row"].dataType).alias("old_row"),
+        ),
     )
-    out = versions.unionByName(gone_later).unionByName(gone_first)
+    out = p.select(F.col(key), F.explode(F.array(version, tombstone)).alias("o")).where(F.col("o").isNotNull())
+    out = out.select(key, "o.*")
     # Tombstones past the last snapshot fall away in this inner join.
     return out.join(snapshots, "idx", "inner")
