@@ -123,6 +123,16 @@ def build_offer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offer_mart(spark, tables_dir)
 
 
+def publish_offer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the serving table and its rejects to a new folder; return the written serving table."""
+    from flatvault.session import run_dir
+
+    root = run_dir(spark, "offer-mart")
+    offer_mart(spark, tables_dir).write.parquet(f"{root}/mart")
+    mart_rejects(spark, tables_dir).write.parquet(f"{root}/rejects")
+    return spark.read.parquet(f"{root}/mart")
+
+
 def mart_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows the search cannot show, with the first missing field (key, address or price)."""
     cur = history.current_rows(_t(spark, tables_dir, "offer_versions"), key=RK)

@@ -5,20 +5,28 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatvault.schema import CAR_CSV_SCHEMA
 
 
-def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan car CSV files (a file, folder or glob on any Hadoop file system) with the fixed schema."""
-    return (
+def read_car_csv(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+    """Scan car CSV files (a file, folder or glob on any Hadoop file system) with the fixed schema.
+
+    ``with_file`` adds ``source_file``, the name of the file each row came from.
+    """
+    df = (
         spark.read.schema(CAR_CSV_SCHEMA)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
+    if with_file:
+        df = df.select(F.col("_metadata.file_name").alias("source_file"), *df.columns)
+    return df
 
 
 def daily_file_name(day: dt.date) -> str:
