@@ -27,8 +27,22 @@ def current_order_key() -> list[Column]:
     ]
 
 
-def current_rows(versions: DataFrame, key: str = RK) -> DataFrame:
-    """One row per non-NULL key: its current stored row (all columns kept)."""
+# Columns that order a key's rows; the lineage pair breaks any remaining tie.
+ORDER_COLUMNS = ["valid_from", "delete_flg", "hashdiff_key", "dataflow_id", "dataflow_dttm"]
+
+
+def prune(versions: DataFrame, columns: list[str] | None, key: str = RK) -> DataFrame:
+    """Keep only ``columns`` plus the key and ordering columns, so the scan reads no more."""
+    if columns is None:
+        return versions
+    keep = [key] + [c for c in ORDER_COLUMNS if c in versions.columns]
+    keep += [c for c in columns if c not in keep]
+    return versions.select(*[c for c in versions.columns if c in keep])
+
+
+def current_rows(versions: DataFrame, key: str = RK, columns: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL key: its current stored row (all columns, or ``columns`` plus ordering ones)."""
+    versions = prune(versions, columns, key)
     cols = versions.columns
     picked = (
         versions.where(F.col(key).isNotNull())
@@ -38,9 +52,9 @@ def current_rows(versions: DataFrame, key: str = RK) -> DataFrame:
     return picked.select(key, *[F.col(f"_cur.{c}").alias(c) for c in cols if c != key]).select(*cols)
 
 
-def live_rows(versions: DataFrame, key: str = RK) -> DataFrame:
+def live_rows(versions: DataFrame, key: str = RK, columns: list[str] | None = None) -> DataFrame:
     """Current rows that are not tombstones."""
-    return current_rows(versions, key).where(F.col("delete_flg") == 0)
+    return current_rows(versions, key, columns).where(F.col("delete_flg") == 0)
 
 
 def close_versions(versions: DataFrame, key: str = RK) -> DataFrame:

@@ -57,7 +57,8 @@ def latest_offer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers live in the stored satellite: each key's current row when not a tombstone. Reads offer_versions."""
-    return history.live_rows(_versions(spark, tables_dir)).select(
+    cols = ["id_offer", "address", "price", "amount_rooms"]
+    return history.live_rows(_versions(spark, tables_dir), columns=cols).select(
         RK, "valid_from", "hashdiff_key", "id_offer", "address", "price", "amount_rooms"
     )
 

@@ -33,8 +33,12 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
+# Satellite columns the serving side reads; the rest of the payload is never scanned.
+SERVING_COLUMNS = ["id_offer", "amount_rooms", "address", "square", "price", "description", "link_to_offer"]
+
+
 def _live(spark, d) -> DataFrame:
-    return history.live_rows(_t(spark, d, "offer_versions"))
+    return history.live_rows(_t(spark, d, "offer_versions"), columns=SERVING_COLUMNS)
 
 
 def _region(spark, d, address):
