@@ -33,25 +33,26 @@ def snapshots_of(raw: DataFrame) -> DataFrame:
     return raw.groupBy("dataflow_id").agg(F.max("dataflow_dttm").alias("dataflow_dttm"))
 
 
-def snapshot_key_rows(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def snapshot_key_rows(raw: DataFrame, columns: list[str] | None = None, counts: bool = True) -> DataFrame:
     """One row per (dataflow_id, key): the smallest-hashdiff row, with copies and variants.
 
-    NULL-key rows are excluded. ``extra`` adds per-group aggregates on demand.
+    NULL-key rows are excluded. ``columns`` narrows the carried payload (the
+    pick sorts only what it carries, so long descriptions stay out unless
+    asked for); ``counts`` adds ``copies`` and ``variants``.
     """
+    carried = OFFER_PAYLOAD if columns is None else [c for c in OFFER_PAYLOAD if c in columns]
     keyed = with_keys(raw).where(F.col(RK).isNotNull())
-    pick = F.min(F.struct(F.col("hashdiff_key"), *[F.col(c) for c in OFFER_PAYLOAD], F.col("dataflow_dttm")))
-    out = keyed.groupBy("dataflow_id", RK).agg(
-        pick.alias("_p"),
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("hashdiff_key").alias("variants"),
-    )
+    pick = F.min(F.struct(F.col("hashdiff_key"), *[F.col(c) for c in carried], F.col("dataflow_dttm")))
+    aggs = [pick.alias("_p")]
+    if counts:
+        aggs += [F.count(F.lit(1)).alias("copies"), F.count_distinct("hashdiff_key").alias("variants")]
+    out = keyed.groupBy("dataflow_id", RK).agg(*aggs)
     return out.select(
         "dataflow_id",
         RK,
         F.col("_p.dataflow_dttm").alias("dataflow_dttm"),
-        *[F.col(f"_p.{c}").alias(c) for c in ["hashdiff_key"] + OFFER_PAYLOAD],
-        "copies",
-        "variants",
+        *[F.col(f"_p.{c}").alias(c) for c in ["hashdiff_key"] + carried],
+        *(["copies", "variants"] if counts else []),
     )
 
 

@@ -36,7 +36,7 @@ def offer_hash_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per offer key within each snapshot, with copies and payload variants. Reads offer_snapshots."""
-    return offers.snapshot_key_rows(_snapshots(spark, tables_dir)).select(
+    return offers.snapshot_key_rows(_snapshots(spark, tables_dir), columns=["price"]).select(
         "dataflow_id", RK, "dataflow_dttm", "hashdiff_key", "price", "copies", "variants"
     )
 
@@ -262,7 +262,7 @@ def offer_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offer_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a key's chosen price text between consecutive appearances. Reads offer_snapshots."""
-    per = offers.snapshot_key_rows(_snapshots(spark, tables_dir))
+    per = offers.snapshot_key_rows(_snapshots(spark, tables_dir), columns=["price"], counts=False)
     w = Window.partitionBy(RK).orderBy("dataflow_dttm", "dataflow_id")
     seq = per.select(RK, "dataflow_id", "dataflow_dttm", "price").withColumn("_n", F.row_number().over(w)).withColumn(
         "old_price", F.lag("price").over(w)
@@ -293,3 +293,29 @@ def conform_offer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select(
         *keep, F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude")
     )
+
+
+def version_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price changes between consecutive stored versions of each offer. Reads offer_versions.
+
+    Tombstones repeat the last payload and are skipped; versions of a key are
+    ordered by valid_from (then hashdiff, lineage). Rows per key are bounded by
+    the number of loads, so the window cannot skew.
+    """
+    v = (
+        _versions(spark, tables_dir)
+        .where(F.col(RK).isNotNull() & (F.col("delete_flg") == 0))
+        .select(RK, "valid_from", "hashdiff_key", "dataflow_id", "price")
+        .dropDuplicates([RK, "valid_from", "hashdiff_key"])
+    )
+    w = Window.partitionBy(RK).orderBy("valid_from", "hashdiff_key", "dataflow_id")
+    seq = v.withColumn("_n", F.row_number().over(w)).withColumn("old_price", F.lag("price").over(w))
+    changed = seq.where((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price")))
+    return changed.select(
+        RK,
+        "valid_from",
+        "old_price",
+        F.col("price").alias("new_price"),
+        display_price(F.col("old_price")).alias("old_value"),
+        display_price(F.col("price")).alias("new_value"),
+    )

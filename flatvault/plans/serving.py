@@ -225,7 +225,7 @@ def region_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _snapshot_rows_with_region(spark, tables_dir) -> DataFrame:
-    rows = offers.snapshot_key_rows(_t(spark, tables_dir, "offer_snapshots"))
+    rows = offers.snapshot_key_rows(_t(spark, tables_dir, "offer_snapshots"), columns=["address", "price"], counts=False)
     return rows.withColumn("region", _region(spark, tables_dir, F.col("address"))).withColumn(
         "value", display_price_expr(F.col("price"))
     )
