@@ -181,6 +181,44 @@ def bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the serving table from stored geocodes and save it; return the per-offer report.
+
+    The serving table before geocoding carries correction coordinates only. Rows
+    that already have both coordinates stay untouched; rows missing either take
+    the found pair of their request text. Both versions are written, so the save
+    is visible next to the report.
+    """
+    from flatvault.session import run_dir
+
+    root = run_dir(spark, "bulk-geocode")
+    live = mart_candidates(spark, tables_dir).where(F.col("address").isNotNull() & F.col("price").isNotNull())
+    fixed = co.latest_correction(live, _t(spark, tables_dir, "coordinate_fixes"))
+    before = fixed.withColumnsRenamed({"fix_lat": "latitude", "fix_lon": "longitude"}).drop("fix_seq")
+    before.select(*MART_COLUMNS).write.parquet(f"{root}/mart_before")
+    stored = spark.read.parquet(f"{root}/mart_before")
+    has_pair = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    g = co.geocoded(stored, address_geocodes(spark, tables_dir))
+    after = g.withColumns(
+        {
+            "latitude": F.when(has_pair, F.col("latitude")).otherwise(F.col("geo_lat")),
+            "longitude": F.when(has_pair, F.col("longitude")).otherwise(F.col("geo_lon")),
+        }
+    )
+    after.select(*MART_COLUMNS).write.parquet(f"{root}/mart")
+    report = g.where(~has_pair & F.col("request").isNotNull())
+    ok = F.col("geo_lat").isNotNull()
+    return report.select(
+        RK,
+        F.col("id_offer").alias("id"),
+        "address",
+        F.when(ok, F.concat(text.plain_number(F.col("geo_lat")), F.lit(", "), text.plain_number(F.col("geo_lon")))).alias(
+            "coordinates"
+        ),
+        F.when(ok, "success").otherwise("failed").alias("status"),
+    )
+
+
 # --- regions ------------------------------------------------------------------------------------
 
 def classify_region(spark: SparkSession, tables_dir: str) -> DataFrame:
