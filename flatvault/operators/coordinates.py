@@ -95,7 +95,10 @@ def address_matches(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(g).alias("g"), F.substring("hay", F.col("pos"), F.lit(g)).alias("gram")) for g in range(1, GRAM + 1)])
         ).alias("k"),
     ).select("address", "hay", F.col("k.g").alias("g"), F.col("k.gram").alias("gram"))
-    grams = grams.where(F.length("gram") == F.col("g")).distinct()
+    # No de-duplication here: the exploded substrings stream through the join
+    # (a broadcast one when the corrections are measured small) and only the
+    # matched pairs are made distinct.
+    grams = grams.where(F.length("gram") == F.col("g"))
     cand = grams.join(corr, ["g", "gram"])
     return cand.where(F.col("hay").contains(F.col("needle"))).select("address", "seq").distinct()
 
