@@ -301,14 +301,14 @@ def live_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- search -------------------------------------------------------------------------------------
 
-def search_region(spark: SparkSession, tables_dir: str) -> str | None:
+def _search_region(spark: SparkSession, tables_dir: str) -> str | None:
     row = _t(spark, tables_dir, "area_regions").where(F.col("priority") == SEARCH_REGION_PRIORITY).select("region").first()
     return None if row is None else row["region"]
 
 
 def _searched(spark, tables_dir) -> DataFrame:
     m = offer_mart(spark, tables_dir)
-    return search.search(m, search_region(spark, tables_dir), SEARCH_MIN, SEARCH_MAX, SEARCH_ROOMS)
+    return search.search(m, _search_region(spark, tables_dir), SEARCH_MIN, SEARCH_MAX, SEARCH_ROOMS)
 
 
 def search_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
