@@ -311,6 +311,24 @@ def _searched(spark, tables_dir) -> DataFrame:
     return search.search(m, _search_region(spark, tables_dir), SEARCH_MIN, SEARCH_MAX, SEARCH_ROOMS)
 
 
+def run_search(
+    spark: SparkSession,
+    tables_dir: str,
+    region: str | None = None,
+    min_price: str | None = None,
+    max_price: str | None = None,
+    rooms: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Any offer search: (cards, summary) for a region text, optional price bounds and room choices.
+
+    Bounds arrive as text as a search form sends them; empty, non-numeric and
+    numeric 0 bounds are ignored. Both results are lazy; nothing is written.
+    """
+    hits = search.search(offer_mart(spark, tables_dir), region, min_price, max_price, rooms or [])
+    located = hits.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return search.cards(hits), search.summary(located, "price")
+
+
 def search_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards of the reference search. Reads offer_versions, geocoder_replies, coordinate_fixes, area_regions."""
     return search.cards(_searched(spark, tables_dir))

@@ -36,3 +36,16 @@ def evaluated(spark):
 @pytest.mark.parametrize("text,shown,filtered", CASES)
 def test_price_rules(evaluated, text, shown, filtered):
     assert evaluated[text] == (shown, filtered)
+
+
+def test_run_search_with_ignored_bounds(spark):
+    import os
+
+    from flatvault.plans import serving
+    from tests.conftest import data_root
+
+    tables = os.path.join(data_root(), "sf0.01")
+    cards, summary = serving.run_search(spark, tables, region="", min_price="", max_price="abc", rooms=[])
+    located = serving.offer_mart(spark, tables).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    assert cards.count() == located.count()
+    assert summary.first()["count"] == located.count()
