@@ -29,8 +29,13 @@ def with_keys(raw: DataFrame) -> DataFrame:
 
 
 def snapshots_of(raw: DataFrame) -> DataFrame:
-    """One row per snapshot: its id and landing time (the latest of its rows)."""
-    return raw.groupBy("dataflow_id").agg(F.max("dataflow_dttm").alias("dataflow_dttm"))
+    """One row per snapshot: its id and the time it first landed.
+
+    A snapshot landed again later repeats rows it already had; its first landing
+    time keeps it in place among the others, where the later one could equal
+    the next snapshot's and put two snapshots at one version time.
+    """
+    return raw.groupBy("dataflow_id").agg(F.min("dataflow_dttm").alias("dataflow_dttm"))
 
 
 def snapshot_key_rows(raw: DataFrame, columns: list[str] | None = None, counts: bool = True) -> DataFrame:

@@ -49,10 +49,10 @@ def sequential_offer_load(tables: str) -> list[tuple]:
     snaps = {}
     for r in raw:
         snaps.setdefault(r["dataflow_id"], []).append(r)
-    order = sorted(snaps, key=lambda s: (max(r["dataflow_dttm"] for r in snaps[s]), s))
+    order = sorted(snaps, key=lambda s: (min(r["dataflow_dttm"] for r in snaps[s]), s))
     out = []
     for sid in order:
-        ts = max(r["dataflow_dttm"] for r in snaps[sid])
+        ts = min(r["dataflow_dttm"] for r in snaps[sid])
         picked = {}
         for r in snaps[sid]:
             if r["id_offer"] is None or r["address"] is None:

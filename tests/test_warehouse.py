@@ -48,3 +48,42 @@ def test_replay_after_stop_before_cuts_gives_same_rows(spark, scratch):
         a = spark.read.parquet(layers.path(clean, t)).collect()
         b = spark.read.parquet(layers.path(replay_root, t)).collect()
         assert canon(a) == canon(b)
+
+
+def test_refresh_keeps_vault_properties(spark, scratch):
+    """Every satellite key is in the hub, and each key has exactly one current row."""
+    from pyspark.sql import functions as F
+
+    from flatvault.operators import history
+
+    tables = os.path.join(data_root(), "odd")
+    wh = OfferWarehouse(spark, tables, scratch)
+    warehouse.refresh(spark, read_table(spark, tables, "offer_snapshots"), wh, "run").collect()
+    sat = wh.satellite().where(F.col("apartment_offer_rk").isNotNull())
+    own = spark.read.parquet(layers.path(scratch, warehouse.SATELLITE))
+    hub_keys = wh.hub().select("apartment_offer_rk")
+    assert own.select("apartment_offer_rk").distinct().join(hub_keys, "apartment_offer_rk", "left_anti").count() == 0
+    closed = history.close_versions(sat)
+    per_key = closed.groupBy("apartment_offer_rk").agg(F.sum("actual_flg").alias("n"))
+    assert per_key.where("n <> 1").count() == 0
+    # Live keys after the refresh are exactly the keys of the last snapshot.
+    last = offers_snapshots(read_table(spark, tables, "offer_snapshots")).orderBy(F.desc("dataflow_dttm")).first()
+    last_keys = (
+        offers_ops_keys(read_table(spark, tables, "offer_snapshots").where(F.col("dataflow_id") == last["dataflow_id"]))
+    )
+    live = history.live_rows(sat).select("apartment_offer_rk")
+    assert sorted(r[0] for r in live.collect()) == sorted(r[0] for r in last_keys.collect())
+
+
+def offers_ops_keys(rows):
+    from pyspark.sql import functions as F
+
+    from flatvault.operators import offers as offer_ops
+
+    return offer_ops.with_keys(rows).where(F.col("apartment_offer_rk").isNotNull()).select("apartment_offer_rk").distinct()
+
+
+def offers_snapshots(rows):
+    from flatvault.operators import offers as offer_ops
+
+    return offer_ops.snapshots_of(rows)
