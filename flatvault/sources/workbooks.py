@@ -16,16 +16,22 @@ import datetime as dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatvault.schema import OFFER_PAYLOAD
 
+# The decoder runs in executor Python workers; ship this module's code with the
+# task so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
