@@ -6,6 +6,8 @@ tables it reads are named in its docstring.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from flatvault.operators import cuts, history, offers
 from flatvault.operators.history import RK
 from flatvault.operators.replay import ordinal_snapshots
 from flatvault.schema import OFFER_PAYLOAD
+from flatvault.session import run_dir
 from flatvault.sources.tables import read_table
 
 
@@ -286,8 +289,8 @@ def approx_active_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def conform_offer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored satellite rows in the serving layout: no lineage, empty coordinates. Reads offer_versions."""
+def conform_offer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored satellite rows in the serving layout: no lineage, all payload, empty coordinates. Reads offer_versions."""
     v = _versions(spark, tables_dir)
     keep = [c for c in v.columns if c not in ("dataflow_id", "dataflow_dttm")]
     return v.select(
@@ -295,6 +298,16 @@ def conform_offer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def conform_offer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the conformed satellite (every payload column kept) and return its key, history and price columns."""
+    path = os.path.join(run_dir(spark, "offer-conformed"), "offers")
+    conform_offer_rows(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path).select(
+        "source_system_dk", RK, "valid_from", "hashdiff_key", "actual_flg", "delete_flg", "id_offer", "address", "price",
+        "latitude", "longitude",
+    )
+
+
 def version_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes between consecutive stored versions of each offer. Reads offer_versions.
 
