@@ -16,7 +16,6 @@ from flatvault.functions.prices import display_price, has_display_price, strip_u
 from flatvault.operators import cuts, history, offers
 from flatvault.operators.history import RK
 from flatvault.operators.replay import ordinal_snapshots
-from flatvault.schema import OFFER_PAYLOAD
 from flatvault.session import run_dir
 from flatvault.sources.tables import read_table
 
