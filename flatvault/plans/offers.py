@@ -281,10 +281,14 @@ def offer_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_active_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows landed and approximate distinct offers per day (HyperLogLog++, 1% target error). Reads offer_snapshots."""
+    """Rows landed and approximate distinct offers per day. Reads offer_snapshots.
+
+    HyperLogLog++ with a 0.5% relative standard deviation: the 2% bound is four
+    deviations, for about 48 KB of sketch per day.
+    """
     raw = _snapshots(spark, tables_dir)
     return raw.groupBy(F.to_date("dataflow_dttm").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(offer_rk(), 0.01).alias("offers")
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(offer_rk(), 0.005).alias("offers")
     )
 
 
