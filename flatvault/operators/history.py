@@ -64,7 +64,7 @@ def close_versions(versions: DataFrame, key: str = RK) -> DataFrame:
     bounded by the number of loads, so a window per key is safe.
     """
     distinct = versions.where(F.col(key).isNotNull()).dropDuplicates([c for c in versions.columns if c != "actual_flg"])
-    # Ties beyond the contract's order (same time, flag and hash) break on the
+    # Ties beyond the stated order (same time, flag and hash) break on the
     # remaining columns in table order, as in ``current_rows``.
     rest = [F.col(c) for c in versions.columns if c not in (key, "actual_flg")]
     w = Window.partitionBy(key).orderBy(*current_order_key(), *rest)

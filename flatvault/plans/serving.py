@@ -24,7 +24,7 @@ MART_COLUMNS = [
     "description", "link_to_offer", "latitude", "longitude",
 ]
 
-# Parameters of the reference search: the region of priority 5, 20 000 to 40 000, one or two rooms.
+# The standard search: the region listed fifth, 20 000 to 40 000 roubles, one or two rooms.
 SEARCH_REGION_PRIORITY = 5
 SEARCH_MIN, SEARCH_MAX = "20000", "40000"
 SEARCH_ROOMS = ["1", "2"]
@@ -327,12 +327,12 @@ def run_search(
 
 
 def search_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cards of the reference search. Reads offer_versions, geocoder_replies, coordinate_fixes, area_regions."""
+    """Cards of the standard search. Reads offer_versions, geocoder_replies, coordinate_fixes, area_regions."""
     return search.cards(_searched(spark, tables_dir))
 
 
 def search_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count and average shown price of the reference search's cards."""
+    """Count and average shown price of the standard search's cards."""
     located = _searched(spark, tables_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return search.summary(located, "price")
 
