@@ -8,41 +8,85 @@ batch writes its versions into per-snapshot partitions of the satellite
 the same partitions: nothing is appended twice and nothing is skipped. Inside
 a batch, snapshots apply in landing-time order through the same replay as the
 batch load; a snapshot not later than the history already applied is
-rejected and recorded, not applied.
+rejected and recorded, not applied. Each batch starts from the current-state
+table (one row per key) the previous batch wrote, so it never re-reads the
+whole satellite history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatvault.operators import offers
+from flatvault.operators import history, offers
 from flatvault.plans.warehouse import SATELLITE, OfferWarehouse
 from flatvault.schema import OFFER_RAW_SCHEMA, SATELLITE_COLUMNS
 from flatvault.sources import layers
 
 REJECTED = "rejected_snapshots"
+PROGRESS = "progress"
+STATE = "stream_state"
+STAGING = "stream_staging"
+_PROGRESS_SCHEMA = "batch_id bigint, applied_ts timestamp_ntz, state string"
+
+
+def _state_name(ts: dt.datetime) -> str:
+    return ts.strftime("%Y%m%dT%H%M%S%f")
+
+
+def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int, batch_ids: list[str]):
+    """(state, latest applied time) left by the other batches that applied snapshots.
+
+    Reads the small progress table and the newest other batch's current-state
+    table (one row per key). A batch re-run after a stop keeps its id, so its
+    own earlier progress row is ignored. Without progress, the state is derived
+    once from the stored history (minus anything this batch wrote), and the
+    latest applied time is the newest version time there.
+    """
+    progress = layers.read_layer(spark, wh.root, PROGRESS, spark.createDataFrame([], _PROGRESS_SCHEMA))
+    prev = progress.where(F.col("batch_id") != batch_id).agg(F.max(F.struct("applied_ts", "state")).alias("p")).first()["p"]
+    if prev is not None:
+        like = wh.satellite().select(*SATELLITE_COLUMNS)
+        state = spark.read.schema(like.schema).parquet(layers.path(wh.root, prev["state"]))
+        return state, prev["applied_ts"]
+    hist = wh.satellite().where(~F.col("dataflow_id").isin(batch_ids))
+    return history.current_rows(hist), hist.agg(F.max("valid_from")).first()[0]
+
 
+def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, batch_id: int = 0) -> None:
+    """Apply the whole snapshots of one micro-batch to the warehouse satellite.
 
-def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse) -> None:
-    """Apply the whole snapshots of one micro-batch to the warehouse satellite."""
-    snaps = offers.snapshots_of(batch).persist()
-    try:
-        ids = snaps.select("dataflow_id")
-        # History without anything this batch may already have written before a stop.
-        hist = wh.satellite().join(ids, "dataflow_id", "left_anti")
-        latest = hist.agg(F.max("valid_from")).first()[0]
-        if latest is None:
-            stale = snaps.where(F.lit(False))
-        else:
-            stale = snaps.where(F.col("dataflow_dttm") <= F.lit(latest).cast("timestamp_ntz"))
-        fresh = batch.join(stale.select("dataflow_id"), "dataflow_id", "left_anti")
-        delta = offers.satellite_delta(fresh, hist).select(*SATELLITE_COLUMNS, "change")
-        layers.append_batches(delta, wh.root, SATELLITE, "dataflow_id")
+    Order of writes: versions to staging, the new current state, the satellite
+    partitions, then one progress row. A re-run of the batch finds the state
+    other batches left (its own progress row is ignored) and rewrites the same
+    partitions and state.
+    """
+    snaps = offers.snapshots_of(batch).collect()  # one row per snapshot file in the batch
+    if not snaps:
+        return
+    state, latest = _before(spark, wh, batch_id, [r["dataflow_id"] for r in snaps])
+    stale_ids = [r["dataflow_id"] for r in snaps if latest is not None and r["dataflow_dttm"] <= latest]
+    fresh_ts = [r["dataflow_dttm"] for r in snaps if r["dataflow_id"] not in stale_ids]
+    if stale_ids:
+        stale = offers.snapshots_of(batch.where(F.col("dataflow_id").isin(stale_ids)))
         layers.append_batches(stale, wh.root, REJECTED, "dataflow_id")
-    finally:
-        snaps.unpersist()
+    if not fresh_ts:
+        return
+    fresh = batch.where(~F.col("dataflow_id").isin(stale_ids)) if stale_ids else batch
+    delta = offers.satellite_delta(fresh, state).select(*SATELLITE_COLUMNS, "change")
+    staging = f"{STAGING}/{batch_id}"
+    layers.append_batches(delta, wh.root, staging, "dataflow_id")
+    staged = layers.read_layer(spark, wh.root, staging, delta)
+    applied = max(fresh_ts)
+    state_dir = f"{STATE}/{_state_name(applied)}"
+    after = history.current_rows(state.unionByName(staged.select(*SATELLITE_COLUMNS)))
+    after.write.mode("overwrite").parquet(layers.path(wh.root, state_dir))
+    layers.append_batches(staged, wh.root, SATELLITE, "dataflow_id")
+    row = spark.createDataFrame([(batch_id, applied, state_dir)], _PROGRESS_SCHEMA)
+    layers.append_rows(row, wh.root, PROGRESS)
 
 
 def start(
@@ -60,7 +104,7 @@ def start(
         .parquet(landing_dir)
     )
     writer = (
-        source.writeStream.foreachBatch(lambda df, _batch_id: apply_snapshots(spark, df, wh))
+        source.writeStream.foreachBatch(lambda df, batch_id: apply_snapshots(spark, df, wh, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
