@@ -155,3 +155,76 @@ def test_car_history_equals_sequential(spark):
 
     expected = [(k, dt.datetime.combine(d, dt.time()), h, c, f) for k, d, h, c, f in sequential_car_load(tables)]
     assert canon(got) == canon(expected)
+
+
+def _car_days(tables: str):
+    """Per file day: the sequential load's classification of every car, and the state after it."""
+    import datetime as dt
+
+    feeds = _rows(os.path.join(tables, "currency_feeds.parquet"))
+    best = {}
+    for f in feeds:
+        r = _rate(f["xml"])
+        if r is not None and (f["day"] not in best or f["fetched_at"] > best[f["day"]][0]):
+            best[f["day"]] = (f["fetched_at"], r)
+    files = {}
+    for r in _rows(os.path.join(tables, "car_prices.parquet")):
+        files.setdefault(r["source_file"], []).append(r)
+
+    def day_of(name):
+        y, m, d = name[:-4].split("-")
+        return dt.date(int(y), int(m), int(d))
+
+    state, out = {}, []
+    for name in sorted(files, key=day_of):
+        day = day_of(name)
+        rate = best[day][1]
+        picked, rejected, counts = {}, 0, {}
+        for r in files[name]:
+            parts = [r["mark"], r["model"], r["engine_capacity"], r["year_of_release"]]
+            if any(p is None for p in parts):
+                rejected += 1
+                continue
+            kt = f"{r['mark']}#{r['model']}#{_float_text(r['engine_capacity'])}#{r['year_of_release']}"
+            k = _md5(kt)
+            counts[k] = counts.get(k, 0) + 1
+            h = None if r["cost"] is None else _md5(kt + "#" + _cost_text(r["cost"]))
+            cand = (_nulls_first([h, r["cost"], r["file_date_of_relevance"]]), h, r)
+            if k not in picked or cand[0] < picked[k][0]:
+                picked[k] = cand
+        kinds = {"new": 0, "changed": 0, "unchanged": 0}
+        for k, (_, h, r) in picked.items():
+            cur = state.get(k)
+            if cur is None:
+                kinds["new"] += 1
+            elif cur[0] != h:
+                kinds["changed"] += 1
+            else:
+                kinds["unchanged"] += 1
+                continue
+            cost = None if r["cost"] is None else (r["cost"] * rate).quantize(decimal.Decimal("0.000001"))
+            state[k] = (h, cost, r["cost"], dt.datetime.combine(day, dt.time()))
+        gone = [k for k in state if k not in picked]
+        for k in gone:
+            state.pop(k)
+        dup = sum(1 for c in counts.values() if c > 1)
+        out.append((name, day, kinds, len(gone), rejected, dup, dict(state)))
+    return out
+
+
+def test_car_daily_changes_and_price_history(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    days = _car_days(tables)
+    want_changes = [(n, d, k["new"], k["changed"], k["unchanged"], g, rej, dup) for n, d, k, g, rej, dup, _ in days]
+    assert canon(cars.car_daily_changes(spark, tables).collect()) == canon(want_changes)
+    want_prices = [(k, d, v[1], v[2], v[3]) for _, d, _, _, _, _, st in days for k, v in st.items()]
+    assert canon(cars.car_price_history(spark, tables).collect()) == canon(want_prices)
+
+
+def test_convert_car_costs_multiplies_exactly(spark):
+    tables = os.path.join(data_root(), "odd")
+    for r in cars.convert_car_costs(spark, tables).collect():
+        if r["cost"] is None or r["usd_rate"] is None:
+            assert r["cost_rub"] is None
+        else:
+            assert r["cost_rub"] == r["cost"] * r["usd_rate"]
