@@ -228,3 +228,19 @@ def test_convert_car_costs_multiplies_exactly(spark):
             assert r["cost_rub"] is None
         else:
             assert r["cost_rub"] == r["cost"] * r["usd_rate"]
+
+
+def test_car_rate_drift_sums_the_sequential_state(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    feeds = _rows(os.path.join(tables, "currency_feeds.parquet"))
+    best = {}
+    for f in feeds:
+        r = _rate(f["xml"])
+        if r is not None and (f["day"] not in best or f["fetched_at"] > best[f["day"]][0]):
+            best[f["day"]] = (f["fetched_at"], r)
+    want = []
+    for _, day, _, _, _, _, st in _car_days(tables):
+        stored = sum((v[1] for v in st.values() if v[1] is not None), decimal.Decimal(0))
+        at_day = sum(((v[2] * best[day][1]) for v in st.values() if v[2] is not None), decimal.Decimal(0))
+        want.append((day, len(st), stored, at_day, at_day - stored))
+    assert canon(cars.car_rate_drift(spark, tables).collect()) == canon(want)
