@@ -9,6 +9,7 @@ reaches a single task as raw rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +111,71 @@ def satellite_delta(raw: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+class NarrowDelta:
+    """The satellite delta for write jobs, replaying narrow rows over a persisted aggregate.
+
+    The per-(snapshot, key) aggregate with full payloads is persisted once, so
+    the replay window shuffles and sorts only (key, snapshot, hash, location)
+    rows and payloads are fetched for the appended rows alone, joined on the
+    aggregate's own keys. Use as a context manager around the writes; the
+    persisted blocks are released on exit (and recomputed from lineage if an
+    executor holding them is lost meanwhile).
+
+        with NarrowDelta(landed, state) as delta:
+            write(delta)
+    """
+
+    def __init__(self, raw: DataFrame, versions: DataFrame):
+        self.raw, self.versions = raw, versions
+        self._reduced = None
+
+    def __enter__(self) -> DataFrame:
+        snaps = ordinal_snapshots(snapshots_of(self.raw), "dataflow_id", "dataflow_dttm")
+        self._reduced = (
+            with_keys(self.raw)
+            .where(F.col(RK).isNotNull())
+            .groupBy("dataflow_id", RK)
+            .agg(
+                F.min("hashdiff_key").alias("hash"),
+                F.min(F.struct(*[F.col(c) for c in ROW_FIELDS])).alias("payload"),
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        present = (
+            self._reduced.select("dataflow_id", RK, "hash")
+            .join(snaps.select(F.col("snap_id").alias("dataflow_id"), "idx"), "dataflow_id")
+            .select(RK, "idx", "hash", F.struct(F.col("dataflow_id").alias("src")).alias("row"))
+        )
+        live = current_rows(self.versions).where(F.col("delete_flg") == 0)
+        initial = live.select(
+            RK, F.col("hashdiff_key").alias("hash"), F.struct(F.lit(None).cast("string").alias("src")).alias("row")
+        )
+        out = replay(present, snaps, initial, RK).select(
+            RK, "snap_id", "snap_ts", "change", "hash", F.col("row.src").alias("src")
+        )
+        snap_pay = self._reduced.select(F.col("dataflow_id").alias("src"), RK, F.col("payload").alias("_ps"))
+        init_pay = _row_struct(live).select(F.col(RK).alias("_irk"), F.col("row").alias("_pi"))
+        joined = out.join(snap_pay, ["src", RK], "left")
+        joined = joined.join(init_pay, (joined[RK] == init_pay["_irk"]) & joined["src"].isNull(), "left")
+        p = F.coalesce(F.col("_ps"), F.col("_pi"))
+        return joined.select(
+            F.col("snap_id").alias("dataflow_id"),
+            F.col("snap_ts").alias("dataflow_dttm"),
+            F.lit(OFFER_SOURCE).alias("source_system_dk"),
+            F.col(RK),
+            F.col("snap_ts").alias("valid_from"),
+            F.col("hash").alias("hashdiff_key"),
+            F.lit(1).cast("smallint").alias("actual_flg"),
+            F.when(F.col("change") == "deleted", 1).otherwise(0).cast("smallint").alias("delete_flg"),
+            *[p[c].alias(c) for c in OFFER_PAYLOAD],
+            F.col("change"),
+        )
+
+    def __exit__(self, *exc) -> None:
+        if self._reduced is not None:
+            self._reduced.unpersist()
+
+
 def first_snapshot(raw: DataFrame) -> DataFrame:
     """Rows of the earliest-landed snapshot only."""
     first = ordinal_snapshots(snapshots_of(raw), "dataflow_id", "dataflow_dttm").where(F.col("idx") == 0)

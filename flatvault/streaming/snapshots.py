@@ -76,10 +76,12 @@ def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, b
     if not fresh_ts:
         return
     fresh = batch.where(~F.col("dataflow_id").isin(stale_ids)) if stale_ids else batch
-    delta = offers.satellite_delta(fresh, state).select(*SATELLITE_COLUMNS, "change")
     staging = f"{STAGING}/{batch_id}"
-    layers.append_batches(delta, wh.root, staging, "dataflow_id")
-    staged = layers.read_layer(spark, wh.root, staging, delta)
+    with offers.NarrowDelta(fresh, state) as narrow:
+        delta = narrow.select(*SATELLITE_COLUMNS, "change")
+        layers.append_batches(delta, wh.root, staging, "dataflow_id")
+        like = delta.limit(0)
+    staged = layers.read_layer(spark, wh.root, staging, like)
     applied = max(fresh_ts)
     state_dir = f"{STATE}/{_state_name(applied)}"
     after = history.current_rows(state.unionByName(staged.select(*SATELLITE_COLUMNS)))
