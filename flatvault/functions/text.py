@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLACEHOLDER = "не указано"
-NBSP = " "
+NBSP = "\u00a0"  # no-break space
 ROUBLE = "₽"
 DESCRIPTION_LIMIT = 100
 
