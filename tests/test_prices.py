@@ -49,3 +49,17 @@ def test_run_search_with_ignored_bounds(spark):
     located = serving.offer_mart(spark, tables).where("latitude IS NOT NULL AND longitude IS NOT NULL")
     assert cards.count() == located.count()
     assert summary.first()["count"] == located.count()
+
+
+def test_price_bounds_as_a_search_form_sends_them():
+    from flatvault.operators.search import price_bound
+
+    assert price_bound("") is None
+    assert price_bound("   ") is None
+    assert price_bound("abc") is None
+    assert price_bound(None) is None
+    assert price_bound(0) is None
+    assert price_bound(0.0) is None
+    assert price_bound("0") == 0.0
+    assert price_bound("15000") == 15000.0
+    assert price_bound(25000) == 25000.0
