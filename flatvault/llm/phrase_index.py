@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatvault.llm.tables import saved
+from flatvault.llm.tables import broadcast_if_small, saved
 
 # Everything in ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -61,7 +61,7 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
     rarest = Window.partitionBy("phrase").orderBy(F.coalesce("count", F.lit(0)), "offset")
     ranked = saved(spark, spelled.join(frequency, "term", "left").withColumn("turn", F.row_number().over(rarest)).drop("count"), "phrase-plan")
 
-    found = index.join(ranked.where(F.col("turn") == 1), "term").select(
+    found = index.join(broadcast_if_small(ranked.where(F.col("turn") == 1)), "term").select(
         "doc_id", (F.col("pos") - F.col("offset")).alias("start"), "phrase", "length"
     )
     if not slack:
@@ -70,10 +70,10 @@ def find_phrases(spark: SparkSession, index: DataFrame, phrases: DataFrame, slac
     for turns in (F.col("turn") == 2, F.col("turn") > 2):
         found = saved(spark, found.distinct(), "phrase-candidates")
         sought = ranked.where(turns)
-        places = found.join(sought.select("phrase", "offset", "term"), "phrase", "left")
+        places = found.join(broadcast_if_small(sought.select("phrase", "offset", "term")), "phrase", "left")
         places = places.withColumn("shift", shifts).withColumn("pos", F.col("start") + F.col("offset") + F.col("shift"))
-        lists = index.join(sought.select("term").distinct(), "term", "left_semi")
-        lists = lists.join(found.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("there", F.lit(True))
+        lists = index.join(broadcast_if_small(sought.select("term").distinct()), "term", "left_semi")
+        lists = lists.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_semi").withColumn("there", F.lit(True))
         met = places.join(lists, ["doc_id", "pos", "term"], "left")
         offsets = met.groupBy("doc_id", "start", "phrase", "length").agg(
             F.count_distinct("offset").alias("asked"), F.count_distinct(F.when(F.col("there"), F.col("offset"))).alias("met")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatvault.llm.components import connected_components, merge_labels
-from flatvault.llm.tables import saved, utf8
+from flatvault.llm.tables import broadcast_if_small, saved, utf8
 
 BUCKET = 1024  # fingerprints that share a bucket, about
 SEED = 42
@@ -186,7 +186,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4,
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("_kept")).count()
     kept = saved(spark, kept, "kept-documents")
     match = F.col("doc_id").eqNullSafe(F.col("_kept"))
-    out = docs.join(kept.select("_kept"), match, "left_semi")
+    out = docs.join(broadcast_if_small(kept.select("_kept")), match, "left_semi")
     if kept.where(F.col("count") > 1).isEmpty():
         return out
     return out.dropDuplicates(["doc_id"])
