@@ -232,7 +232,13 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
 
     # Equal surroundings tie in any suffix array: keep one, and know that it repeats.
     kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "at", "size")).alias("one"))
-    kinds = saved(spark, kinds, "surroundings")
+    # An anchor that always has the same surroundings repeats with all of them, and there is nothing to sort.
+    every = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    kinds = saved(spark, kinds.join(every, "anchor"), "surroundings")
+    whole = kinds.where((F.col("kinds") == 1) & (F.col("one.size") >= length)).select(
+        "anchor", "around", F.array(F.lit(0), F.col("one.size").cast("int")).alias("spans")
+    )
+    kinds = kinds.where(F.col("kinds") > 1)
     wanted = kinds.groupBy(F.col("one.key").alias("key")).agg(F.collect_list(F.struct("one.at", "one.size", "anchor", "around", "copies")).alias("cuts"))
     wanted = broadcast_if_small(saved(spark, wanted, "wanted-surroundings"))
 
@@ -241,8 +247,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     count = kinds.count()
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, count // SHARD)))
     crowded = (
-        kinds.groupBy("anchor").count().where(F.col("count") > SHARD // 2)
-        .select("anchor", F.ceil(F.col("count") / (SHARD // 2)).cast("int").alias("chunks"))
+        kinds.where(F.col("kinds") > SHARD // 2)
+        .select("anchor", F.ceil(F.col("kinds") / (SHARD // 2)).cast("int").alias("chunks")).distinct()
     )
     chunks = F.coalesce("chunks", F.lit(1))
     dealt = cuts.join(crowded, "anchor", "left").withColumn("own", F.pmod("around", chunks).cast("int"))
@@ -272,7 +278,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     hits = dealt.groupBy("shard", "chunks", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi")).applyInArrow(
         search, "anchor long, around long, spans array<int>"
     )
-    hits = saved(spark, hits, "repeated-surroundings")
+    hits = saved(spark, hits.unionByName(whole), "repeated-surroundings")
     placed = found.join(hits, ["anchor", "around"]).select("key", F.transform("spans", lambda s: s + F.col("at")).alias("spans"))
     return placed.distinct().groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
