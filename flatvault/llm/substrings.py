@@ -80,7 +80,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     words, padded = np.zeros(len(text), np.uint64), np.append(text.astype(np.uint64) + np.uint64(1), np.zeros(7, np.uint64))
     for i in range(7):
         words = words << np.uint64(9) | padded[i : i + len(text)]
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     key = words[order]
     starts = np.append(True, key[1:] != key[:-1])
     rank = np.empty(len(text) + 1, np.int64)
@@ -95,7 +95,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             break
         at = order[open_]
         behind = rank[np.minimum(at + known, len(text))]
-        again = np.lexsort((behind, group[open_]))
+        again = np.argsort(group[open_] * (len(text) + 1) + behind + 1)
         at, behind = at[again], behind[again]
         order[open_] = at
         starts[open_] |= np.append(True, behind[1:] != behind[:-1])
@@ -106,7 +106,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, starts: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
-    """For each position, the bytes it shares with its predecessor in ``order``, up to ``most``.
+    """For positions from ``starts`` to ``ends``, the bytes each shares with its predecessor in ``order``, up to ``most``.
 
     Walks all texts side by side: the prefix shared at one position is at most one
     byte longer than that at the next, so each step carries on from the last.
@@ -151,11 +151,12 @@ class Shard:
 
     def __init__(self, texts: list[bytes], length: int):
         self.length, sizes = length, np.fromiter(map(len, texts), np.int64, len(texts))
-        self.ends = np.cumsum(sizes)
+        # A byte that UTF-8 never uses ends each text: strings that run over it match no string inside a text.
+        self.ends = np.cumsum(sizes + 1) - 1
         self.starts = self.ends - sizes
-        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        self.text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)
         self.order = suffix_array(self.text)
-        left = np.repeat(self.ends, sizes) - np.arange(len(self.text))
+        left = np.repeat(self.ends, sizes + 1) - np.arange(len(self.text))
         self.whole = left >= length
 
     def repeated(self, anchor: np.ndarray) -> np.ndarray:
@@ -165,13 +166,14 @@ class Shard:
         """
         place = np.empty(len(self.text), np.int64)
         place[self.order] = np.arange(len(self.text))
-        shared = common_prefixes(self.text, self.order, place, self.starts, self.ends, self.length)
-        # Neighbours that share enough form a group; strings that run over a text's end do not count in it.
+        ends = np.maximum(self.starts, self.ends - self.length + 1)
+        shared = common_prefixes(self.text, self.order, place, self.starts, ends, self.length)
+        # Neighbours that share enough form a group.
         group = np.empty(len(self.text), np.int64)
         group[self.order] = np.cumsum(shared[self.order] < self.length)
         at = np.flatnonzero(self.whole)
         _, kind = np.unique(anchor, return_inverse=True)
-        member = group[at] * len(anchor) + np.repeat(kind, self.ends - self.starts)[at]
+        member = group[at] * len(anchor) + np.repeat(kind, self.ends - self.starts + 1)[at]
         _, member, count = np.unique(member, return_inverse=True, return_counts=True)
         out = np.zeros(len(self.text), bool)
         out[at] = count[member] > 1
