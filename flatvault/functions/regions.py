@@ -1,12 +1,10 @@
 """Region of a free-text address from two ordered lookup tables.
 
-The lookups are small fixed dimension tables (20 regions, a few dozen city
-aliases). They are read once on the driver, with a hard size check, and turned
-into one ``CASE WHEN`` expression, so classification runs inside whole-stage
-codegen with no join at all. Order matters: the first listed region whose
-name or short form occurs in the lower-cased address wins; only then are city
-aliases tried, again in list order (a short alias inside a longer city name
-still matches, by design).
+Both tables become one ordered list of texts to look for, which Spark computes as a
+scalar subquery: however many rows they have, nothing passes through the driver and no
+join is needed. Order matters: the first listed region whose name or short form occurs
+in the lower-cased address wins; only then are city aliases tried, again in list order
+(a short alias inside a longer city name still matches, by design).
 """
 
 from __future__ import annotations
@@ -14,47 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables larger than this are not dimension tables; refuse to inline them.
-MAX_LOOKUP_ROWS = 10_000
-
 # Endings and prefix removed to form a region's short forms.
 REGION_SUFFIXES = (" область", " край")
 REGION_PREFIX = "республика "
 
 
-def region_variants(region: str) -> list[str]:
-    """The lower-cased name and its short forms (first occurrence removed)."""
-    r = region.lower()
-    forms = [r] + [r.replace(s, "", 1) for s in REGION_SUFFIXES] + [r.replace(REGION_PREFIX, "", 1)]
-    out: list[str] = []
-    for f in forms:
-        if f and f not in out:
-            out.append(f)
-    return out
-
-
-def _collect_small(df: DataFrame, name: str) -> list:
-    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{name} has more than {MAX_LOOKUP_ROWS} rows; it is not a lookup table")
-    return rows
-
-
-def region_expr(address: Column, regions: DataFrame, aliases: DataFrame) -> Column:
-    """Classify ``address``: first matching region, else first matching city alias, else NULL."""
-    reg_rows = sorted(_collect_small(regions.select("priority", "region"), "area_regions"), key=lambda r: r["priority"])
-    ali_rows = sorted(
-        _collect_small(aliases.select("priority", "alias", "region"), "city_aliases"), key=lambda r: r["priority"]
-    )
-    a = F.lower(address)
-    expr = None
-    for r in reg_rows:
-        cond = None
-        for v in region_variants(r["region"]):
-            c = a.contains(F.lit(v))
-            cond = c if cond is None else cond | c
-        expr = F.when(cond, F.lit(r["region"])) if expr is None else expr.when(cond, F.lit(r["region"]))
-    for r in ali_rows:
-        cond = a.contains(F.lit(r["alias"].lower()))
-        expr = F.when(cond, F.lit(r["region"])) if expr is None else expr.when(cond, F.lit(r["region"]))
-    return F.lit(None).cast("string") if expr is None else expr
+def region_variants(region: Column) -> Column:
+    """The lower-cased name and its short forms (first occurrence removed), without empty ones."""
+    name = F.lower(region)
+    short = [F.regexp_replace(name, f"^(.*?){part}", "$1") for part in (*REGION_SUFFIXES, REGION_PREFIX)]
+    return F.array_remove(F.array_distinct(F.array(name, *short)), "")
+
+
+def with_region(df: DataFrame, regions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``df`` with the ``region`` of its ``address``: first matching region, else first matching city alias, else NULL."""
+    names = regions.select(F.lit(0).alias("turn"), "priority", region_variants(F.col("region")).alias("texts"), "region")
+    cities = aliases.select(F.lit(1).alias("turn"), "priority", F.array(F.lower("alias")).alias("texts"), "region")
+    sought = names.unionByName(cities).agg(F.array_sort(F.collect_list(F.struct("turn", "priority", "texts", "region"))))
+    text = F.lower("address")
+    found = F.filter("_sought", lambda r: F.exists(r["texts"], lambda t: text.contains(t)))
+    return df.withColumn("_sought", sought.scalar()).withColumn("region", F.get(found, 0)["region"]).drop("_sought")

@@ -188,7 +188,7 @@ def snapshot_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~has_display_price(strip_unicode(F.col("price")))).alias("unpriced"),
         # A digest of the whole row (JSON is an unambiguous encoding) keeps the
         # distinct-row count narrow instead of shuffling every long description.
-        F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256).alias("_row"),
+        F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256).alias("_row"),
     )
     return per_row.groupBy("dataflow_id").agg(
         F.max("dataflow_dttm").alias("landed_at"),

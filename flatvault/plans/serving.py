@@ -12,7 +12,7 @@ from flatvault.functions import text
 from flatvault.functions.geo import mercator_pixels
 from flatvault.functions.prices import comparable_price as comparable_price_expr
 from flatvault.functions.prices import display_price as display_price_expr
-from flatvault.functions.regions import region_expr
+from flatvault.functions.regions import with_region
 from flatvault.operators import coordinates as co
 from flatvault.operators import history, offers, search
 from flatvault.operators.history import RK
@@ -42,8 +42,8 @@ def _live(spark, d) -> DataFrame:
     return history.live_rows(_t(spark, d, "offer_versions"), columns=SERVING_COLUMNS)
 
 
-def _region(spark, d, address):
-    return region_expr(address, _t(spark, d, "area_regions"), _t(spark, d, "city_aliases"))
+def _with_region(spark: SparkSession, d: str, df: DataFrame) -> DataFrame:
+    return with_region(df, _t(spark, d, "area_regions"), _t(spark, d, "city_aliases"))
 
 
 # --- prices -------------------------------------------------------------------------------------
@@ -221,31 +221,29 @@ def publish_bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region of every distinct landed address. Reads offer_snapshots, area_regions, city_aliases."""
     a = _t(spark, tables_dir, "offer_snapshots").select("address").where(F.col("address").isNotNull()).distinct()
-    return a.select("address", _region(spark, tables_dir, F.col("address")).alias("region"))
+    return _with_region(spark, tables_dir, a).select("address", "region")
 
 
 def region_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map centre and zoom of each live offer's region. Reads offer_versions, area_regions, city_aliases."""
-    live = _live(spark, tables_dir).select(RK, _region(spark, tables_dir, F.col("address")).alias("region"))
+    live = _with_region(spark, tables_dir, _live(spark, tables_dir)).select(RK, "region")
     regions = _t(spark, tables_dir, "area_regions").select("region", "lat", "lon", "zoom")
     return live.join(regions, "region", "left").select(RK, "region", "lat", "lon", "zoom")
 
 
 def offers_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(region, live offer) for every region name the address contains, ignoring case. Reads offer_versions, area_regions."""
-    names = [r["region"] for r in _t(spark, tables_dir, "area_regions").select("region").limit(10_001).collect()]
-    if len(names) > 10_000:
-        raise ValueError("area_regions is not a lookup table")
-    live = _live(spark, tables_dir)
+    names = _t(spark, tables_dir, "area_regions").agg(F.collect_list("region")).scalar()
+    live = _live(spark, tables_dir).withColumn("_names", names)
     addr = F.lower(F.col("address"))
-    hits = F.filter(F.array(*[F.lit(n) for n in names]), lambda r: addr.contains(F.lower(r)))
+    hits = F.filter("_names", lambda r: addr.contains(F.lower(r)))
     return live.select(RK, "address", F.explode(hits).alias("region")).select("region", RK, "address")
 
 
 def region_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live, priced and average shown price per region. Reads offer_versions, area_regions, city_aliases."""
-    live = _live(spark, tables_dir).select(
-        _region(spark, tables_dir, F.col("address")).alias("region"),
+    live = _with_region(spark, tables_dir, _live(spark, tables_dir)).select(
+        "region",
         display_price_expr(F.col("price")).alias("v"),
         search.exact_price(F.col("price")).alias("x"),
     )
@@ -261,9 +259,8 @@ def region_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _snapshot_rows_with_region(spark, tables_dir) -> DataFrame:
     rows = offers.snapshot_key_rows(_t(spark, tables_dir, "offer_snapshots"), columns=["address", "price"], counts=False)
-    return rows.withColumn("region", _region(spark, tables_dir, F.col("address"))).withColumn(
-        "value", display_price_expr(F.col("price"))
-    )
+    # Each distinct address is classified once, not once for every snapshot it is in.
+    return rows.join(classify_region(spark, tables_dir), "address").withColumn("value", display_price_expr(F.col("price")))
 
 
 def region_median_rent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,16 +280,15 @@ def live_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = _snapshot_rows_with_region(spark, tables_dir)
     g = ["dataflow_id", "region"]
-    hist = rows.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("c"), F.max("dataflow_dttm").alias("ts"))
+    hist = rows.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*g)
     wc = w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    h = hist.withColumn("n", F.sum("c").over(w)).withColumn("cum", F.sum("c").over(wc)).withColumn(
-        "ts", F.max("ts").over(w)
-    )
+    h = hist.withColumn("n", F.sum("c").over(w)).withColumn("cum", F.sum("c").over(wc))
     pos = F.ceil(F.col("n") / F.lit(2))
     med = h.where((F.col("cum") >= pos) & (F.col("cum") - F.col("c") < pos))
-    return med.select(
-        "dataflow_id", "region", F.col("ts").alias("dataflow_dttm"), F.col("n").alias("live"), F.col("value").alias("median_value")
+    landed = offers.snapshots_of(_t(spark, tables_dir, "offer_snapshots"))
+    return med.join(landed, "dataflow_id").select(
+        "dataflow_id", "region", "dataflow_dttm", F.col("n").alias("live"), F.col("value").alias("median_value")
     )
 
 

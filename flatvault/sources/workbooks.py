@@ -38,7 +38,6 @@ _NS = {
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
-MAX_COLUMNS = 64
 
 CELLS_SCHEMA = T.StructType(
     [
@@ -101,7 +100,7 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
                 value = None if v is None else v.text
             values[col] = value
         width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(min(width, MAX_COLUMNS))])
+        rows.append([values.get(i) for i in range(width)])
     return rows
 
 
@@ -123,16 +122,18 @@ def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
 def land_workbooks(
     spark: SparkSession, folder: str, run_id: str | None = None, load_ts: dt.datetime | None = None
 ) -> DataFrame:
-    """Raw offer rows from the workbooks: 22 payload columns by position, stamped with run id and load time."""
-    cells = read_workbook_cells(spark, folder).where(F.col("row_no") > 0)
-    width = F.size("cells")
-    checked = cells.withColumn(
-        "cells",
-        F.when(
-            width <= len(OFFER_PAYLOAD),
-            F.col("cells"),
-        ).otherwise(F.raise_error(F.concat(F.lit("workbook row has too many columns: "), F.col("path")))),
-    )
+    """Raw offer rows from the workbooks: 22 payload columns by position, stamped with run id and load time.
+
+    A workbook whose header has more or fewer columns fails the landing, since every
+    column after the difference would land under a wrong name. Rows may end early.
+    """
+    cells = read_workbook_cells(spark, folder)
+    width, due = F.size("cells"), len(OFFER_PAYLOAD)
+    fits = F.when(F.col("row_no") == 0, width == due).otherwise(width <= due)
+    problem = F.concat(F.lit(f"workbook does not have {due} columns: "), F.col("path"))
+    checked = cells.withColumn("cells", F.when(fits, F.col("cells")).otherwise(F.raise_error(problem)))
+    # The header's cells are looked at as well, so that its check is never optimised away.
+    checked = checked.where((F.col("row_no") > 0) & F.col("cells").isNotNull() | F.col("cells").isNull())
     stem = F.regexp_extract(F.col("path"), r"([^/]+)\.xlsx$", 1)
     run = F.lit(run_id) if run_id is not None else F.url_decode(stem)
     ts = F.lit(load_ts).cast("timestamp_ntz") if load_ts is not None else F.col("modificationTime").cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 The landing folder receives one file per snapshot (a full export), so a
 micro-batch always holds whole snapshots; ``maxFilesPerTrigger`` bounds how
 many. The stream's checkpoint records which files were consumed, and each
-batch writes its versions into per-snapshot partitions of the satellite
+batch writes its versions into a satellite partition of its own
 (dynamic partition overwrite). A batch re-run after a stop therefore rewrites
 the same partitions: nothing is appended twice and nothing is skipped. Inside
 a batch, snapshots apply in landing-time order through the same replay as the
@@ -37,7 +37,7 @@ def _state_name(ts: dt.datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int, batch_ids: list[str]):
+def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int):
     """(state, latest applied time) left by the other batches that applied snapshots.
 
     Reads the small progress table and the newest other batch's current-state
@@ -52,7 +52,7 @@ def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int, batch_ids: l
         like = wh.satellite().select(*SATELLITE_COLUMNS)
         state = spark.read.schema(like.schema).parquet(layers.path(wh.root, prev["state"]))
         return state, prev["applied_ts"]
-    hist = wh.satellite().where(~F.col("dataflow_id").isin(batch_ids))
+    hist = wh.satellite(skip=f"batch-{batch_id}")
     return history.current_rows(hist), hist.agg(F.max("valid_from")).first()[0]
 
 
@@ -67,7 +67,7 @@ def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, b
     snaps = offers.snapshots_of(batch).collect()  # one row per snapshot file in the batch
     if not snaps:
         return
-    state, latest = _before(spark, wh, batch_id, [r["dataflow_id"] for r in snaps])
+    state, latest = _before(spark, wh, batch_id)
     stale_ids = [r["dataflow_id"] for r in snaps if latest is not None and r["dataflow_dttm"] <= latest]
     fresh_ts = [r["dataflow_dttm"] for r in snaps if r["dataflow_id"] not in stale_ids]
     if stale_ids:
@@ -86,7 +86,7 @@ def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, b
     state_dir = f"{STATE}/{_state_name(applied)}"
     after = history.current_rows(state.unionByName(staged.select(*SATELLITE_COLUMNS)))
     after.write.mode("overwrite").parquet(layers.path(wh.root, state_dir))
-    layers.append_batches(staged, wh.root, SATELLITE, "dataflow_id")
+    wh.append(staged, SATELLITE, f"batch-{batch_id}")
     row = spark.createDataFrame([(batch_id, applied, state_dir)], _PROGRESS_SCHEMA)
     layers.append_rows(row, wh.root, PROGRESS)
 
@@ -116,7 +116,7 @@ def start(
 def appended(spark: SparkSession, wh: OfferWarehouse) -> DataFrame:
     """Rows the stream appended to the satellite, in the load's output layout."""
     schema = wh.satellite().select(*SATELLITE_COLUMNS).schema.add("change", "string")
-    rows = layers.read_layer(spark, wh.root, SATELLITE, spark.createDataFrame([], schema))
+    rows = wh.own(SATELLITE, spark.createDataFrame([], schema))
     return rows.select(
         "apartment_offer_rk", "valid_from", "dataflow_id", "change", "hashdiff_key", "delete_flg", "id_offer", "address", "price"
     )

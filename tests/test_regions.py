@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from flatvault.functions.regions import region_expr, region_variants
+from flatvault.functions.regions import region_variants, with_region
 
 
-def test_short_forms():
-    assert region_variants("Зорская область") == ["зорская область", "зорская"]
-    assert region_variants("Республика Вымия") == ["республика вымия", "вымия"]
-    assert region_variants("Лесной край") == ["лесной край", "лесной"]
+def test_short_forms(spark):
+    names = {
+        "Зорская область": ["зорская область", "зорская"],
+        "Республика Вымия": ["республика вымия", "вымия"],
+        "Лесной край": ["лесной край", "лесной"],
+    }
+    df = spark.createDataFrame([(n,) for n in names], "region string")
+    assert {r[0]: r[1] for r in df.select("region", region_variants(F.col("region"))).collect()} == names
 
 
 def test_first_match_in_list_order(spark):
@@ -30,5 +34,5 @@ def test_first_match_in_list_order(spark):
         (None, None),
     ]
     df = spark.createDataFrame([(a,) for a, _ in rows], "address string")
-    got = [r["r"] for r in df.select(region_expr(F.col("address"), regions, aliases).alias("r")).collect()]
+    got = [r["region"] for r in with_region(df, regions, aliases).collect()]
     assert got == [r for _, r in rows]

@@ -16,13 +16,13 @@ def test_refresh_then_replay_appends_nothing(spark, scratch):
     tables = os.path.join(data_root(), "sf0.001")
     wh = OfferWarehouse(spark, tables, scratch)
     landed = read_table(spark, tables, "offer_snapshots")
-    report = warehouse.refresh(spark, landed, wh, "run1").collect()
+    report = warehouse.refresh(spark, landed, wh).collect()
     sat = spark.read.parquet(layers.path(scratch, warehouse.SATELLITE))
     expected = offers.load_offer_satellite(spark, tables)
     assert sat.count() == expected.count() == sum(r.new_versions + r.changed_versions + r.tombstones for r in report)
     hub_cut, sat_cut = wh.cuts()
     assert hub_cut is not None and sat_cut is not None
-    again = warehouse.refresh(spark, landed, wh, "run2").collect()
+    again = warehouse.refresh(spark, landed, wh).collect()
     assert again == []
     assert spark.read.parquet(layers.path(scratch, warehouse.SATELLITE)).count() == sat.count()
     assert wh.cuts() == (hub_cut, sat_cut)
@@ -32,18 +32,18 @@ def test_replay_after_stop_before_cuts_gives_same_rows(spark, scratch):
     tables = os.path.join(data_root(), "sf0.001")
     landed = read_table(spark, tables, "offer_snapshots")
     clean = os.path.join(scratch, "clean")
-    warehouse.refresh(spark, landed, OfferWarehouse(spark, tables, clean), "run").collect()
+    warehouse.refresh(spark, landed, OfferWarehouse(spark, tables, clean)).collect()
     # A run stopped after writing the satellite but before advancing the cuts:
     stopped = os.path.join(scratch, "stopped")
     wh = OfferWarehouse(spark, tables, stopped)
-    warehouse.refresh(spark, landed, wh, "run").collect()
+    warehouse.refresh(spark, landed, wh).collect()
     cut_files = spark.read.parquet(layers.path(stopped, warehouse.CUTS))
     assert cut_files.count() == 2
     replay_root = os.path.join(scratch, "replayed")
     # Same written tables, no cut rows: the replay must rewrite exactly the same rows.
-    for t in (warehouse.SATELLITE, warehouse.HUB):
-        spark.read.parquet(layers.path(stopped, t)).write.partitionBy("dataflow_id").parquet(layers.path(replay_root, t))
-    warehouse.refresh(spark, landed, OfferWarehouse(spark, tables, replay_root), "run").collect()
+    for t in (warehouse.SATELLITE, warehouse.HUB, warehouse.APPLIED):
+        spark.read.parquet(layers.path(stopped, t)).write.partitionBy(warehouse.STEP).parquet(layers.path(replay_root, t))
+    warehouse.refresh(spark, landed, OfferWarehouse(spark, tables, replay_root)).collect()
     for t in (warehouse.SATELLITE, warehouse.HUB):
         a = spark.read.parquet(layers.path(clean, t)).collect()
         b = spark.read.parquet(layers.path(replay_root, t)).collect()
@@ -58,7 +58,7 @@ def test_refresh_keeps_vault_properties(spark, scratch):
 
     tables = os.path.join(data_root(), "odd")
     wh = OfferWarehouse(spark, tables, scratch)
-    warehouse.refresh(spark, read_table(spark, tables, "offer_snapshots"), wh, "run").collect()
+    warehouse.refresh(spark, read_table(spark, tables, "offer_snapshots"), wh).collect()
     sat = wh.satellite().where(F.col("apartment_offer_rk").isNotNull())
     own = spark.read.parquet(layers.path(scratch, warehouse.SATELLITE))
     hub_keys = wh.hub().select("apartment_offer_rk")
@@ -87,3 +87,65 @@ def offers_snapshots(rows):
     from flatvault.operators import offers as offer_ops
 
     return offer_ops.snapshots_of(rows)
+
+
+def _offers(spark, run: str, landed: str, ids: list[int]):
+    """Made-up landed rows: one offer for each id, all with the same payload otherwise."""
+    from pyspark.sql import functions as F
+
+    from flatvault.schema import OFFER_PAYLOAD
+
+    rows = spark.createDataFrame([(run, i, f"ул. Тестовая, {i}") for i in ids], "dataflow_id string, id_offer int, address string")
+    other = [F.lit(None).cast("string").alias(c) for c in OFFER_PAYLOAD if c not in ("id_offer", "address")]
+    rows = rows.select("*", F.lit(landed).cast("timestamp_ntz").alias("dataflow_dttm"), *other)
+    return rows.select("dataflow_id", "dataflow_dttm", *OFFER_PAYLOAD)
+
+
+def _empty_base(spark, folder: str) -> str:
+    for t in ("offer_versions", "offer_hub", "load_cuts"):
+        read_table(spark, os.path.join(data_root(), "sf0.001"), t).limit(0).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    return folder
+
+
+def test_snapshot_that_lands_again_keeps_what_it_wrote(spark, scratch):
+    wh = OfferWarehouse(spark, _empty_base(spark, os.path.join(scratch, "base")), os.path.join(scratch, "wh"))
+    first = _offers(spark, "S1", "2026-01-01 05:00:00", [1, 2, 3])
+    warehouse.refresh(spark, first, wh).collect()
+    again = first.unionByName(_offers(spark, "S1", "2026-01-01 06:00:00", [1, 2, 3, 4]))
+    report = warehouse.refresh(spark, again, wh).collect()
+    assert [(r.new_hub_keys, r.new_versions, r.tombstones) for r in report] == [(1, 1, 0)]
+    assert {r.id_offer for r in wh.satellite().collect()} == {1, 2, 3, 4} and wh.satellite().count() == 4
+    assert wh.hub().count() == 4
+    later = again.unionByName(_offers(spark, "S2", "2026-01-02 05:00:00", [2, 4]))
+    report = warehouse.refresh(spark, later, wh).collect()
+    assert [(r.dataflow_id, r.new_versions, r.tombstones) for r in report] == [("S2", 0, 2)]
+
+
+def test_refresh_in_two_steps_equals_one_load(spark, scratch):
+    """Split between the two landing times of a snapshot that landed twice."""
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(data_root(), "odd")
+    landed = read_table(spark, tables, "offer_snapshots")
+    twice = landed.groupBy("dataflow_id").agg(F.min("dataflow_dttm").alias("a"), F.max("dataflow_dttm").alias("b")).where("a < b")
+    cut = twice.orderBy("a").first()["a"]
+    one, two = (OfferWarehouse(spark, tables, os.path.join(scratch, n)) for n in ("one", "two"))
+    warehouse.refresh(spark, landed, one).collect()
+    warehouse.refresh(spark, landed.where(F.col("dataflow_dttm") <= F.lit(cut)), two).collect()
+    warehouse.refresh(spark, landed, two).collect()
+    # An offer with several payloads keeps the one that landed first: history is appended to, never rewritten.
+    late = landed.where(F.col("dataflow_dttm") > F.lit(cut)).join(twice, "dataflow_id", "left_semi")
+    late_ids = [r["id_offer"] for r in late.select("id_offer").distinct().collect()]
+    same = lambda wh: wh.satellite().where(F.col("id_offer").isNull() | ~F.col("id_offer").isin(late_ids))
+    columns = ["apartment_offer_rk", "valid_from", "delete_flg", "hashdiff_key", "dataflow_id"]
+    assert late_ids and canon(same(one).select(columns).collect()) == canon(same(two).select(columns).collect())
+    assert canon(one.hub().select("hub_key").collect()) == canon(two.hub().select("hub_key").collect())
+
+
+def test_satellite_load_replayed_over_its_own_output(spark, scratch):
+    tables = os.path.join(data_root(), "sf0.001")
+    wh = OfferWarehouse(spark, tables, scratch)
+    landed = read_table(spark, tables, "offer_snapshots")
+    rows = warehouse.load_satellite(spark, landed, wh, "first")
+    assert canon(rows.collect()) == canon(offers.load_offer_satellite(spark, tables).collect())
+    assert warehouse.load_satellite(spark, landed, wh, "second").collect() == []

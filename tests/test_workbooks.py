@@ -50,3 +50,13 @@ def test_land_workbooks_names_columns_by_position(spark, tmp_path):
     assert len(r) == 1
     assert (r[0]["dataflow_id"], r[0]["id_offer"], r[0]["amount_rooms"], r[0]["address"]) == ("run-1", 42, "2", "ул. Тестовая, 1")
     assert r[0]["price"] is None and os.path.exists(folder / "run-1.xlsx")
+
+
+def test_workbook_with_a_missing_column_fails_the_landing(spark, tmp_path):
+    import pytest
+
+    # Made-up workbook whose header lacks one of the 22 columns.
+    header = "".join(f'<c r="{chr(65 + i)}1" t="s"><v>0</v></c>' for i in range(21))
+    _xlsx(str(tmp_path / "run-1.xlsx"), ["h"], f'<row r="1">{header}</row><row r="2"><c r="A2"><v>42</v></c></row>')
+    with pytest.raises(Exception, match="workbook does not have 22 columns"):
+        land_workbooks(spark, str(tmp_path)).collect()

@@ -66,7 +66,7 @@ def test_five_refresh_runs(spark, tmp_path):
         ts = dt.datetime(2026, 2, i, 5, 0)
         landed += [_offer(f"run{i}", ts, k, p) for k, p in snap.items()]
         raw = spark.createDataFrame(landed, OFFER_RAW_SCHEMA) if landed else spark.createDataFrame([], OFFER_RAW_SCHEMA)
-        report = warehouse.refresh(spark, raw, wh, f"r{i}").collect()
+        report = warehouse.refresh(spark, raw, wh).collect()
         appended.append(sorted((r.dataflow_id, r.new_versions, r.changed_versions, r.tombstones) for r in report))
     assert appended == [
         [("run1", 3, 0, 0)],
