@@ -28,7 +28,8 @@ from flatvault.llm.tables import broadcast_if_small, saved, utf8
 
 GRAM = 64  # bytes of an anchor; a power of two
 PIECE = 1 << 20  # bytes hashed at once
-SHARD = 8_000  # surroundings in a shard, about
+SHARD = 2_500  # surroundings in a shard, about
+CROWDED = 4_000  # surroundings of one anchor that stay together at most
 
 
 def least_places(codes: np.ndarray, window: int, usable: np.ndarray) -> np.ndarray:
@@ -249,8 +250,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     count = kinds.count()
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, count // SHARD)))
     crowded = (
-        kinds.where(F.col("kinds") > SHARD // 2)
-        .select("anchor", F.ceil(F.col("kinds") / (SHARD // 2)).cast("int").alias("chunks")).distinct()
+        kinds.where(F.col("kinds") > CROWDED)
+        .select("anchor", F.ceil(F.col("kinds") / (CROWDED)).cast("int").alias("chunks")).distinct()
     )
     chunks = F.coalesce("chunks", F.lit(1))
     dealt = cuts.join(crowded, "anchor", "left").withColumn("own", F.pmod("around", chunks).cast("int"))
