@@ -1,4 +1,7 @@
-"""Physical plans stay JVM-side: no Python evaluation, nested-loop joins or cartesian products."""
+"""Physical plans stay JVM-side: no Python evaluation, nested-loop joins or cartesian products.
+
+Jobs that parse page markup are the exception: they run Python once, in Arrow batches.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from flatvault.plans import cars, offers, pages, serving
 from tests.conftest import data_root
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct")
+PARSE_PAGES = {"listing_links", "offer_details", "scraped_offers"}
 
 
 def _jobs():
@@ -29,5 +33,8 @@ def _jobs():
 def test_plan_has_no_python_or_nested_loops(spark, module, name, fn):
     df = fn(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
+    if name in PARSE_PAGES:
+        assert plan.count("ArrowEvalPython") == 1
+        plan = plan.replace("ArrowEvalPython", "").replace("pythonUDF", "")
     for word in BANNED:
         assert word not in plan, f"{module}.{name} plans {word}"
