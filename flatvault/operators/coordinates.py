@@ -5,23 +5,22 @@ request), so every offer with the same address shares one answer and both
 values of a pair always come from one reply.
 
 A manual correction applies to every offer whose lower-cased address contains
-the correction's lower-cased text. Substring matching is a non-equi join; to
-keep it an equi-join that partitions (or broadcasts, when AQE measures the
-correction side as small) the work, each correction is keyed by its first
-``GRAM`` characters and each distinct address is exploded into all its
-substrings of 1..``GRAM`` characters. Candidate pairs that share the key are
-then confirmed with an exact ``contains``. Every true match shares the key, so
-nothing is lost and no pair of unrelated rows is ever formed.
+the correction's lower-cased text. Matching goes by shared pieces of text: a
+correction is known by the piece of it that the fewest addresses hold, so common
+beginnings such as "street" bring no candidates, and ``contains`` confirms what is
+left. Every true match shares the piece, so nothing is lost and unrelated rows are
+never paired.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatvault.functions.geo import geocode_request, reply_point
 
-GRAM = 3
+# Lengths of the pieces: a text is known by pieces of the greatest length that fits it.
+PIECES = (1, 2, 4, 8)
 
 
 def parsed_replies(replies: DataFrame) -> DataFrame:
@@ -58,7 +57,10 @@ def geocoded(df: DataFrame, lookup: DataFrame) -> DataFrame:
     found = lookup.where(F.col("found")).select(
         F.col("query").alias("request"), F.col("latitude").alias("geo_lat"), F.col("longitude").alias("geo_lon")
     )
-    return with_request(df).join(found, "request", "left")
+    # Rows without a request match nothing; spread over many keys, they do not meet in one task.
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*df.columns).cast("string"))
+    asked = with_request(df).withColumn("_asked", F.coalesce("request", spread))
+    return asked.join(found.withColumnRenamed("request", "_asked"), "_asked", "left").drop("_asked")
 
 
 def correction_checks(fixes: DataFrame) -> DataFrame:
@@ -75,32 +77,32 @@ def accepted_corrections(fixes: DataFrame) -> DataFrame:
     return correction_checks(fixes).where(F.col("accepted")).select("seq", "address", "latitude", "longitude")
 
 
+def _pieces(text: Column, lengths: Column) -> Column:
+    """All pieces of ``text`` that have one of ``lengths``."""
+    starts = lambda n: F.sequence(F.lit(1), F.length(text) - n + 1)
+    fitting = F.filter(lengths, lambda n: n <= F.length(text))
+    return F.array_distinct(F.flatten(F.transform(fitting, lambda n: F.transform(starts(n), lambda i: F.substr(text, i, n)))))
+
+
+def correction_candidates(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
+    """(address, hay, seq, needle) for distinct addresses that hold the rarest piece of a correction's text."""
+    corr = accepted_corrections(fixes).select("seq", F.lower("address").alias("needle"))
+    lengths = F.array(*map(F.lit, PIECES))
+    fitting = F.array_max(F.filter(lengths, lambda n: n <= F.length("needle")))
+    corr = corr.select("seq", "needle", F.explode(_pieces(F.col("needle"), F.array(fitting))).alias("piece"))
+    addr = addresses.select("address").where(F.col("address").isNotNull()).distinct().withColumn("hay", F.lower("address"))
+    held = addr.select("address", "hay", F.explode(_pieces(F.col("hay"), lengths)).alias("piece"))
+    common = held.join(corr.select("piece").distinct(), "piece", "left_semi").groupBy("piece").count()
+    # A piece that no address holds is the rarest of all: its correction matches nothing.
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "piece")
+    rarest = corr.join(common, "piece", "left").groupBy("seq", "needle").agg(F.min(rarity).alias("_r"))
+    return held.join(rarest.select("seq", "needle", F.col("_r.piece").alias("piece")), "piece").drop("piece")
+
+
 def address_matches(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
     """(address, seq) for every distinct address containing an accepted correction's text, ignoring case."""
-    corr = accepted_corrections(fixes).select(
-        "seq", F.lower("address").alias("needle")
-    )
-    corr = corr.withColumn("g", F.least(F.length("needle"), F.lit(GRAM))).withColumn(
-        "gram", F.substring("needle", 1, GRAM)
-    )
-    addr = addresses.select("address").where(F.col("address").isNotNull()).distinct().withColumn(
-        "hay", F.lower("address")
-    )
-    grams = addr.select(
-        "address", "hay", F.explode(F.sequence(F.lit(1), F.greatest(F.length("hay"), F.lit(1)))).alias("pos")
-    ).select(
-        "address",
-        "hay",
-        F.explode(
-            F.array(*[F.struct(F.lit(g).alias("g"), F.substring("hay", F.col("pos"), F.lit(g)).alias("gram")) for g in range(1, GRAM + 1)])
-        ).alias("k"),
-    ).select("address", "hay", F.col("k.g").alias("g"), F.col("k.gram").alias("gram"))
-    # No de-duplication here: the exploded substrings stream through the join
-    # (a broadcast one when the corrections are measured small) and only the
-    # matched pairs are made distinct.
-    grams = grams.where(F.length("gram") == F.col("g"))
-    cand = grams.join(corr, ["g", "gram"])
-    return cand.where(F.col("hay").contains(F.col("needle"))).select("address", "seq").distinct()
+    found = correction_candidates(addresses, fixes).where(F.col("hay").contains(F.col("needle")))
+    return found.select("address", "seq").distinct()
 
 
 def latest_correction(df: DataFrame, fixes: DataFrame) -> DataFrame:
