@@ -1,40 +1,46 @@
 """Apply landed offer snapshots as they arrive, with restartable progress.
 
-The landing folder receives one file per snapshot (a full export), so a
-micro-batch always holds whole snapshots; ``maxFilesPerTrigger`` bounds how
-many. The stream's checkpoint records which files were consumed, and each
-batch writes its versions into a satellite partition of its own
-(dynamic partition overwrite). A batch re-run after a stop therefore rewrites
-the same partitions: nothing is appended twice and nothing is skipped. Inside
-a batch, snapshots apply in landing-time order through the same replay as the
-batch load; a snapshot not later than the history already applied is
-rejected and recorded, not applied. Each batch starts from the current-state
-table (one row per key) the previous batch wrote, so it never re-reads the
-whole satellite history.
+A landing writes the rows of one or more whole snapshots into a folder of its own,
+in as many files as Spark likes, and then announces that folder with one small
+file. The stream reads the announcements, so it never sees part of a snapshot;
+``maxFilesPerTrigger`` bounds the landings of a micro-batch. The stream's checkpoint
+records which announcements were consumed, and each batch writes its versions
+into a satellite partition of its own (dynamic partition overwrite). A batch re-run
+after a stop therefore rewrites the same partitions: nothing is appended twice and
+nothing is skipped. Inside a batch, snapshots apply in landing-time order through
+the same load as a refresh. A new snapshot not later than the history already
+applied is rejected and recorded, not applied; rows of an applied snapshot that land
+late only add offers it lacked. Each batch starts from the current-state table (one
+row per key) the previous batch wrote, so it never re-reads the whole satellite history.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatvault.operators import history, offers
-from flatvault.plans.warehouse import SATELLITE, OfferWarehouse
+from flatvault.plans.warehouse import SATELLITE, OfferWarehouse, append_versions
 from flatvault.schema import OFFER_RAW_SCHEMA, SATELLITE_COLUMNS
 from flatvault.sources import layers
 
 REJECTED = "rejected_snapshots"
 PROGRESS = "progress"
 STATE = "stream_state"
-STAGING = "stream_staging"
+LANDED, ANNOUNCED = "landed", "announced"
 _PROGRESS_SCHEMA = "batch_id bigint, applied_ts timestamp_ntz, state string"
 
 
-def _state_name(ts: dt.datetime) -> str:
-    return ts.strftime("%Y%m%dT%H%M%S%f")
+def land(spark: SparkSession, snapshots: DataFrame, landing_dir: str) -> None:
+    """Write whole snapshots into the landing folder, then announce them to the stream."""
+    folder = uuid.uuid4().hex
+    snapshots.write.parquet(os.path.join(landing_dir, LANDED, folder))
+    name = spark.range(1).select(F.lit(folder).alias("folder"))
+    name.coalesce(1).write.mode("append").json(os.path.join(landing_dir, ANNOUNCED))
 
 
 def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int):
@@ -47,7 +53,7 @@ def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int):
     latest applied time is the newest version time there.
     """
     progress = layers.read_layer(spark, wh.root, PROGRESS, spark.createDataFrame([], _PROGRESS_SCHEMA))
-    prev = progress.where(F.col("batch_id") != batch_id).agg(F.max(F.struct("applied_ts", "state")).alias("p")).first()["p"]
+    prev = progress.where(F.col("batch_id") != batch_id).agg(F.max(F.struct("applied_ts", "batch_id", "state")).alias("p")).first()["p"]
     if prev is not None:
         like = wh.satellite().select(*SATELLITE_COLUMNS)
         state = spark.read.schema(like.schema).parquet(layers.path(wh.root, prev["state"]))
@@ -59,36 +65,27 @@ def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int):
 def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, batch_id: int = 0) -> None:
     """Apply the whole snapshots of one micro-batch to the warehouse satellite.
 
-    Order of writes: versions to staging, the new current state, the satellite
-    partitions, then one progress row. A re-run of the batch finds the state
-    other batches left (its own progress row is ignored) and rewrites the same
-    partitions and state.
+    Order of writes: the satellite partition, the new current state, then one
+    progress row. A re-run of the batch finds the state other batches left (its own
+    progress row is ignored) and rewrites the same partitions and state.
     """
-    snaps = offers.snapshots_of(batch).collect()  # one row per snapshot file in the batch
-    if not snaps:
-        return
+    step = f"batch-{batch_id}"
+    applied = wh.applied(skip=step).select("dataflow_id")
+    snaps = offers.snapshots_of(batch).join(applied, "dataflow_id", "left_anti").collect()  # one row per new snapshot
     state, latest = _before(spark, wh, batch_id)
     stale_ids = [r["dataflow_id"] for r in snaps if latest is not None and r["dataflow_dttm"] <= latest]
-    fresh_ts = [r["dataflow_dttm"] for r in snaps if r["dataflow_id"] not in stale_ids]
     if stale_ids:
         stale = offers.snapshots_of(batch.where(F.col("dataflow_id").isin(stale_ids)))
         layers.append_batches(stale, wh.root, REJECTED, "dataflow_id")
-    if not fresh_ts:
+        batch = batch.where(~F.col("dataflow_id").isin(stale_ids))
+    if batch.isEmpty():
         return
-    fresh = batch.where(~F.col("dataflow_id").isin(stale_ids)) if stale_ids else batch
-    staging = f"{STAGING}/{batch_id}"
-    with offers.NarrowDelta(fresh, state) as narrow:
-        delta = narrow.select(*SATELLITE_COLUMNS, "change")
-        layers.append_batches(delta, wh.root, staging, "dataflow_id")
-        like = delta.limit(0)
-    staged = layers.read_layer(spark, wh.root, staging, like)
-    applied = max(fresh_ts)
-    state_dir = f"{STATE}/{_state_name(applied)}"
-    after = history.current_rows(state.unionByName(staged.select(*SATELLITE_COLUMNS)))
+    _, after = append_versions(spark, batch, wh, state, step)
+    state_dir = f"{STATE}/{step}"
     after.write.mode("overwrite").parquet(layers.path(wh.root, state_dir))
-    wh.append(staged, SATELLITE, f"batch-{batch_id}")
-    row = spark.createDataFrame([(batch_id, applied, state_dir)], _PROGRESS_SCHEMA)
-    layers.append_rows(row, wh.root, PROGRESS)
+    times = [r["dataflow_dttm"] for r in snaps if r["dataflow_id"] not in stale_ids]
+    newest = max(times + [latest] * (latest is not None))
+    layers.append_rows(spark.createDataFrame([(batch_id, newest, state_dir)], _PROGRESS_SCHEMA), wh.root, PROGRESS)
 
 
 def start(
@@ -96,19 +93,22 @@ def start(
     landing_dir: str,
     wh: OfferWarehouse,
     checkpoint: str,
-    files_per_batch: int = 1,
+    landings_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over ``landing_dir``; with ``available_now`` it stops once the folder is consumed."""
     source = (
-        spark.readStream.schema(OFFER_RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
-    writer = (
-        source.writeStream.foreachBatch(lambda df, batch_id: apply_snapshots(spark, df, wh, batch_id))
-        .option("checkpointLocation", checkpoint)
+        spark.readStream.schema("folder string")
+        .option("maxFilesPerTrigger", landings_per_batch)
+        .json(os.path.join(landing_dir, ANNOUNCED))
     )
+
+    def apply(announced: DataFrame, batch_id: int) -> None:
+        folders = [os.path.join(landing_dir, LANDED, r["folder"]) for r in announced.collect()]  # one row per landing
+        if folders:
+            apply_snapshots(spark, spark.read.schema(OFFER_RAW_SCHEMA).parquet(*folders), wh, batch_id)
+
+    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
