@@ -123,14 +123,18 @@ class NarrowDelta:
 
         with NarrowDelta(landed, state) as delta:
             write(delta)
+
+    ``snapshots(dataflow_id, dataflow_dttm)`` lists the snapshots to apply when some of
+    them are truly empty, so that no landed row tells of them; such a one closes every offer.
     """
 
-    def __init__(self, raw: DataFrame, versions: DataFrame):
+    def __init__(self, raw: DataFrame, versions: DataFrame, snapshots: DataFrame | None = None):
         self.raw, self.versions = raw, versions
+        self.snapshots = snapshots_of(raw) if snapshots is None else snapshots
         self._reduced = None
 
     def __enter__(self) -> DataFrame:
-        snaps = ordinal_snapshots(snapshots_of(self.raw), "dataflow_id", "dataflow_dttm")
+        snaps = ordinal_snapshots(self.snapshots, "dataflow_id", "dataflow_dttm")
         self._reduced = (
             with_keys(self.raw)
             .where(F.col(RK).isNotNull())

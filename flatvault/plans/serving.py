@@ -116,11 +116,20 @@ def mart_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _live(spark, tables_dir)
 
 
+def shown_rows(live: DataFrame) -> DataFrame:
+    """Live rows that the search can show: those with an address and a price."""
+    return live.where(F.col("address").isNotNull() & F.col("price").isNotNull())
+
+
+def mart_rows(spark: SparkSession, tables_dir: str, live: DataFrame) -> DataFrame:
+    """Serving rows of ``live`` satellite rows, with coordinates from corrections or geocodes."""
+    fixes = _t(spark, tables_dir, "coordinate_fixes")
+    return co.located(shown_rows(live), address_geocodes(spark, tables_dir), fixes).select(*MART_COLUMNS)
+
+
 def offer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows with key, address and price, with coordinates from corrections or geocodes."""
-    live = mart_candidates(spark, tables_dir).where(F.col("address").isNotNull() & F.col("price").isNotNull())
-    loc = co.located(live, address_geocodes(spark, tables_dir), _t(spark, tables_dir, "coordinate_fixes"))
-    return loc.select(*MART_COLUMNS)
+    return mart_rows(spark, tables_dir, mart_candidates(spark, tables_dir))
 
 
 def build_offer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,57 +171,38 @@ def geocode_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geocoding report for live offers no correction located. Reads offer_versions, geocoder_replies, coordinate_fixes."""
-    live = mart_candidates(spark, tables_dir).where(F.col("address").isNotNull() & F.col("price").isNotNull())
-    fixed = co.latest_correction(live, _t(spark, tables_dir, "coordinate_fixes"))
-    cand = fixed.where(F.col("fix_seq").isNull()).drop("fix_seq", "fix_lat", "fix_lon")
-    g = co.geocoded(cand, address_geocodes(spark, tables_dir)).where(F.col("request").isNotNull())
-    ok = F.col("geo_lat").isNotNull()
-    return g.select(
-        RK,
-        F.col("id_offer").alias("id"),
-        "address",
-        F.when(ok, F.concat(text.plain_number(F.col("geo_lat")), F.lit(", "), text.plain_number(F.col("geo_lon")))).alias(
-            "coordinates"
-        ),
-        F.when(ok, "success").otherwise("failed").alias("status"),
-    )
-
-
 def publish_bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the serving table from stored geocodes and save it; return the per-offer report.
+    """Fill coordinates of the serving table from stored geocodes, save it, and return it.
 
-    The serving table before geocoding carries correction coordinates only. Rows
-    that already have both coordinates stay untouched; rows missing either take
-    the found pair of their request text. Both versions are written, so the save
-    is visible next to the report.
+    Before geocoding, only corrections have placed offers. ``outcome`` says what became
+    of each row: ``kept`` (both coordinates were there), ``skipped`` (no address to ask
+    for), ``filled`` or ``failed``. Reads offer_versions, geocoder_replies, coordinate_fixes.
     """
-    root = run_dir(spark, "bulk-geocode")
-    live = mart_candidates(spark, tables_dir).where(F.col("address").isNotNull() & F.col("price").isNotNull())
-    fixed = co.latest_correction(live, _t(spark, tables_dir, "coordinate_fixes"))
-    before = fixed.withColumnsRenamed({"fix_lat": "latitude", "fix_lon": "longitude"}).drop("fix_seq")
-    before.select(*MART_COLUMNS).write.parquet(f"{root}/mart_before")
-    stored = spark.read.parquet(f"{root}/mart_before")
+    fixed = co.latest_correction(shown_rows(mart_candidates(spark, tables_dir)), _t(spark, tables_dir, "coordinate_fixes"))
+    before = fixed.withColumnsRenamed({"fix_lat": "latitude", "fix_lon": "longitude"}).select(*MART_COLUMNS)
+    path = f"{run_dir(spark, 'bulk-geocode')}/mart"
+    geocode_missing(before, address_geocodes(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def geocode_missing(mart: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``mart`` with both coordinates taken from ``lookup`` where either is missing, and the ``outcome`` of each row."""
     has_pair = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    g = co.geocoded(stored, address_geocodes(spark, tables_dir))
-    after = g.withColumns(
-        {
-            "latitude": F.when(has_pair, F.col("latitude")).otherwise(F.col("geo_lat")),
-            "longitude": F.when(has_pair, F.col("longitude")).otherwise(F.col("geo_lon")),
-        }
+    outcome = (
+        F.when(has_pair, "kept").when(F.col("request").isNull(), "skipped")
+        .when(F.col("geo_lat").isNotNull(), "filled").otherwise("failed")
     )
-    after.select(*MART_COLUMNS).write.parquet(f"{root}/mart")
-    report = g.where(~has_pair & F.col("request").isNotNull())
-    ok = F.col("geo_lat").isNotNull()
-    return report.select(
-        RK,
-        F.col("id_offer").alias("id"),
-        "address",
-        F.when(ok, F.concat(text.plain_number(F.col("geo_lat")), F.lit(", "), text.plain_number(F.col("geo_lon")))).alias(
-            "coordinates"
-        ),
-        F.when(ok, "success").otherwise("failed").alias("status"),
+    place = {c: F.when(has_pair, F.col(c)).otherwise(F.col(g)) for c, g in (("latitude", "geo_lat"), ("longitude", "geo_lon"))}
+    return co.geocoded(mart, lookup).withColumn("outcome", outcome).withColumns(place).select(*MART_COLUMNS, "outcome")
+
+
+def bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report of a bulk geocoding run: each offer it asked for, and the coordinates it saved."""
+    asked = publish_bulk_geocode(spark, tables_dir).where(F.col("outcome").isin("filled", "failed"))
+    ok = F.col("outcome") == "filled"
+    pair = F.concat(text.plain_number(F.col("latitude")), F.lit(", "), text.plain_number(F.col("longitude")))
+    return asked.select(
+        RK, F.col("id_offer").alias("id"), "address", F.when(ok, pair).alias("coordinates"), F.when(ok, "success").otherwise("failed").alias("status")
     )
 
 

@@ -55,6 +55,19 @@ SATELLITE_COLUMNS = SATELLITE_TECH + OFFER_PAYLOAD
 
 HUB_COLUMNS = ["dataflow_id", "dataflow_dttm", "source_system_dk", "apartment_offer_rk", "hub_key"]
 
+
+def _typed(columns: list[str]) -> T.StructType:
+    known = {f.name: f.dataType for f in OFFER_RAW_SCHEMA} | {"valid_from": T.TimestampNTZType(), "actual_flg": T.ShortType(), "delete_flg": T.ShortType()}
+    return T.StructType([T.StructField(c, known.get(c, T.StringType())) for c in columns])
+
+
+# The stored tables that a warehouse starts from.
+BASE_SCHEMAS = {
+    "offer_versions": _typed(SATELLITE_COLUMNS),
+    "offer_hub": _typed(HUB_COLUMNS),
+    "load_cuts": _typed(["job_nm", "table_nm", "cut_field_nm", "cut_field_value"]),
+}
+
 # Source-system code of the one listing site that is loaded.
 OFFER_SOURCE = "001"
 

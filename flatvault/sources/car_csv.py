@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from flatvault.schema import CAR_CSV_SCHEMA
 
 
+# An unquoted empty field is NULL, a quoted one is an empty text.
+_EMPTY = {"nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_car_csv(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Scan car CSV files (a file, folder or glob on any Hadoop file system) with the fixed schema.
 
@@ -21,6 +25,7 @@ def read_car_csv(spark: SparkSession, path: str, with_file: bool = False) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .options(**_EMPTY)
         .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
@@ -40,6 +45,7 @@ def read_daily_car_file(spark: SparkSession, folder: str, day: dt.date) -> DataF
         spark.read.schema(CAR_CSV_SCHEMA)
         .option("header", True)
         .option("escape", '"')
+        .options(**_EMPTY)
         .option("pathGlobFilter", daily_file_name(day))
         .csv(folder)
     )

@@ -14,14 +14,14 @@ from flatvault.plans import cars, offers, pages, serving
 from tests.conftest import data_root
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct")
-PARSE_PAGES = {"listing_links", "offer_details", "scraped_offers"}
+PARSE_PAGES = {"listing_links", "offer_details", "scraped_offers", "link_offer_sources"}
 
 
 def _jobs():
     out = []
     for m in (offers, serving, cars, pages):
         for name, fn in inspect.getmembers(m, inspect.isfunction):
-            if fn.__module__ != m.__name__ or name.startswith("_") or name.startswith("publish") or name.startswith("load_car_day"):
+            if fn.__module__ != m.__name__ or name.startswith("_") or name.startswith("publish") or name == "bulk_geocode" or name.startswith("load_car_day"):
                 continue
             params = list(inspect.signature(fn).parameters)
             if params == ["spark", "tables_dir"]:
