@@ -27,13 +27,16 @@ from pyspark.sql import functions as F
 from flatvault.llm.tables import broadcast_if_small, saved, utf8
 
 GRAM = 64  # bytes of an anchor; a power of two
-PIECE = 1 << 20  # bytes hashed at once
+PIECE = 1 << 20  # bytes or codes worked on at once
 SHARD = 2_500  # surroundings in a shard, about
 CROWDED = 4_000  # surroundings of one anchor that stay together at most
 
 
 def least_places(codes: np.ndarray, window: int, usable: np.ndarray) -> np.ndarray:
     """Places of the smallest code in each usable run of ``window`` codes; the last one of equals."""
+    if len(usable) > PIECE:  # a place has 22 bits below
+        starts = range(0, len(usable), PIECE)
+        return np.unique(np.concatenate([i + least_places(codes[i : i + PIECE + window - 1], window, usable[i : i + PIECE]) for i in starts]))
     # The place in the low bits makes the last of several equal codes the smallest.
     low = np.uint64(0x3FFFFF)
     least, width = codes & ~low | low - np.arange(len(codes), dtype=np.uint64), 1
