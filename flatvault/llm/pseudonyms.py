@@ -11,6 +11,7 @@ the key can undo it. Only permuted values change; the text around them stays as
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date
 from hashlib import blake2s
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+# Days after the 12th: written month first, they cannot be read day first.
+LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(n).day > 12]
 
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:\b(?:token|secret|password|api_?key)\b\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_-]{16,})",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "date": r"(?<![\d-])(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?![\d-])|(?<![\d./])(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4})(?![\d/])",
-    "phone": r"(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
+    "phone": r"(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\w.+/-])(?P<trunk>1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "account": r"(?<![\w-])\d{4}(?:[ -]?\d){9,15}(?![\w-])",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
 }
@@ -84,8 +87,22 @@ def _account(text: str, key: bytes, back: bool) -> str:
     return head + str(check) + text[last + 1 :]
 
 
+def _month_first(found: re.Match, key: bytes, back: bool) -> str | None:
+    """Permute a date written month first among the days after the 12th, so that it is read the same way again."""
+    try:
+        at = bisect_left(LATE_DAYS, n := date(int(found["y2"]), int(found["d2"]), int(found["m2"])).toordinal())
+    except ValueError:
+        return None
+    if not FIRST_DAY <= n <= LAST_DAY:
+        return None
+    new = date.fromordinal(LATE_DAYS[permute(at, len(LATE_DAYS), key, back)])
+    return new.strftime(f"%m{found['s']}%d{found['s']}%Y")
+
+
 def _date(found: re.Match, key: bytes, back: bool) -> str | None:
     year, month, day = (found[n] or found[n + "2"] for n in "ymd")
+    if found["y2"] and int(month) > 12:
+        return _month_first(found, key, back)
     try:
         ordinal = date(int(year), int(month), int(day)).toordinal()
     except ValueError:
@@ -120,7 +137,7 @@ def _replacement(found: re.Match, kind: str, key: bytes, back: bool) -> str | No
         return text[:start] + _characters(text[start:], key, back)
     if kind == "phone":
         country = re.match(r"\+\d{1,3}(?=[ (-])", text)
-        start = country.end() if country else 1
+        start = country.end() if country else len(found["trunk"] or "") or int(text[0] == "+")
         return text[:start] + _characters(text[start:], key, back)
     return _characters(text, key, back)
 

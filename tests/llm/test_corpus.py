@@ -102,3 +102,13 @@ def test_phrases_exact_and_near(spark):
     index = phrase_index.build_index(spark, docs, phrase)
     assert {r["doc_id"] for r in phrase_index.find_phrases(spark, index, phrase).collect()} == {3}
     assert {r["doc_id"] for r in phrase_index.find_phrases(spark, index, phrase, slack=1).collect()} == {1, 3}
+
+
+def test_month_first_dates_and_national_phone_numbers():
+    # Made up for the test.
+    for text in ("12/31/1999", "02.29.2000", "(555) 555-0100", "555-555-0100", "1-555-555-0100", "555.555.0100"):
+        hidden, counts = pseudonyms.pseudonymise(f"on {text}, or", b"k")
+        assert text not in hidden and sum(counts.values()) == 1 and len(hidden) == len(text) + 7
+        assert pseudonyms.pseudonymise(hidden, b"k", back=True)[0] == f"on {text}, or"
+    for text in ("13/32/1999", "02/30/1999", "12/31/1899"):
+        assert pseudonyms.pseudonymise(text, b"k") == (text, {})
