@@ -22,6 +22,7 @@ from flatvault.llm import (
     token_files,
     toxicity,
     vectors,
+    warc,
 )
 from flatvault.session import run_dir
 from flatvault.sources.tables import read_table
@@ -108,3 +109,12 @@ def pseudonymised_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal data, under the key that PSEUDONYM_KEY holds."""
     key = os.environ.get("PSEUDONYM_KEY", "not secret: set PSEUDONYM_KEY")
     return pseudonyms.pseudonymise_texts(read_table(spark, tables_dir, "documents"), key)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write ``pages`` as WARC archives and report the record that a reader finds for each page."""
+    path = os.path.join(run_dir(spark, "web-archives"), "pages")
+    warc.write_archives(spark, read_table(spark, tables_dir, "pages"), path)
+    found = warc.read_archives(spark, path, data=False)
+    ids = [F.col(c).cast("long").alias(c) for c in ("page_id", "refers_to")]
+    return found.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1])
