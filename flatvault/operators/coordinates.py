@@ -6,7 +6,7 @@ values of a pair always come from one reply.
 
 A manual correction applies to every offer whose lower-cased address contains
 the correction's lower-cased text. Matching goes by shared pieces of text: a
-correction is known by the piece of it that the fewest addresses hold, so common
+correction is known by its rarest piece among all addresses, so common
 beginnings such as "street" bring no candidates, and ``contains`` confirms what is
 left. Every true match shares the piece, so nothing is lost and unrelated rows are
 never paired.
@@ -85,23 +85,25 @@ def _pieces(text: Column, lengths: Column) -> Column:
 
 
 def correction_candidates(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
-    """(address, hay, seq, needle) for distinct addresses that hold the rarest piece of a correction's text."""
+    """(address, seq, needle) for distinct addresses that hold the rarest piece of a correction's text."""
     corr = accepted_corrections(fixes).select("seq", F.lower("address").alias("needle"))
     lengths = F.array(*map(F.lit, PIECES))
     fitting = F.array_max(F.filter(lengths, lambda n: n <= F.length("needle")))
     corr = corr.select("seq", "needle", F.explode(_pieces(F.col("needle"), F.array(fitting))).alias("piece"))
-    addr = addresses.select("address").where(F.col("address").isNotNull()).distinct().withColumn("hay", F.lower("address"))
-    held = addr.select("address", "hay", F.explode(_pieces(F.col("hay"), lengths)).alias("piece"))
-    common = held.join(corr.select("piece").distinct(), "piece", "left_semi").groupBy("piece").count()
+    addr = addresses.select("address").where(F.col("address").isNotNull()).distinct()
+    held = addr.select("address", F.explode(_pieces(F.lower("address"), lengths)).alias("piece"))
+    # Both uses below need the same columns of this index, so Spark cuts the addresses and shuffles the pieces once.
+    held = held.join(corr.select("piece").distinct(), "piece", "left_semi").repartition("piece")
+    common = held.groupBy("piece").agg(F.sum(F.length("address") + 1).alias("letters"))
     # A piece that no address holds is the rarest of all: its correction matches nothing.
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "piece")
+    rarity = F.struct(F.coalesce("letters", F.lit(0)), "piece")
     rarest = corr.join(common, "piece", "left").groupBy("seq", "needle").agg(F.min(rarity).alias("_r"))
     return held.join(rarest.select("seq", "needle", F.col("_r.piece").alias("piece")), "piece").drop("piece")
 
 
 def address_matches(addresses: DataFrame, fixes: DataFrame) -> DataFrame:
     """(address, seq) for every distinct address containing an accepted correction's text, ignoring case."""
-    found = correction_candidates(addresses, fixes).where(F.col("hay").contains(F.col("needle")))
+    found = correction_candidates(addresses, fixes).where(F.lower("address").contains(F.col("needle")))
     return found.select("address", "seq").distinct()
 
 

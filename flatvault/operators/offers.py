@@ -9,7 +9,6 @@ reaches a single task as raw rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,73 +110,64 @@ def satellite_delta(raw: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-class NarrowDelta:
-    """The satellite delta for write jobs, replaying narrow rows over a persisted aggregate.
+def reduced_rows(raw: DataFrame) -> DataFrame:
+    """``(dataflow_id, key, hash, payload)``: the counted row of each key in each snapshot, as load jobs write it."""
+    keyed = with_keys(raw).where(F.col(RK).isNotNull())
+    payload = F.min(F.struct(*[F.col(c) for c in ROW_FIELDS]))
+    return keyed.groupBy("dataflow_id", RK).agg(F.min("hashdiff_key").alias("hash"), payload.alias("payload"))
 
-    The per-(snapshot, key) aggregate with full payloads is persisted once, so
-    the replay window shuffles and sorts only (key, snapshot, hash, location)
-    rows and payloads are fetched for the appended rows alone, joined on the
-    aggregate's own keys. Use as a context manager around the writes; the
-    persisted blocks are released on exit (and recomputed from lineage if an
-    executor holding them is lost meanwhile).
 
-        with NarrowDelta(landed, state) as delta:
-            write(delta)
+def narrow_changes(reduced: DataFrame, snapshots: DataFrame, state: DataFrame, again: DataFrame | None = None) -> DataFrame:
+    """What the snapshots change, without payload: ``(key, snap_id, snap_ts, change, hash, src)``.
 
-    ``snapshots(dataflow_id, dataflow_dttm)`` lists the snapshots to apply when some of
-    them are truly empty, so that no landed row tells of them; such a one closes every offer.
-    """
+    ``src`` is the snapshot whose row holds the payload, NULL if the stored row does. Only keys and
+    hashes are shuffled. ``snapshots(dataflow_id, dataflow_dttm, idx)`` lists those to apply, empty
+    ones included, numbered from 0; ``state`` has one current row per key.
 
-    def __init__(self, raw: DataFrame, versions: DataFrame, snapshots: DataFrame | None = None):
-        self.raw, self.versions = raw, versions
-        self.snapshots = snapshots_of(raw) if snapshots is None else snapshots
-        self._reduced = None
-
-    def __enter__(self) -> DataFrame:
-        snaps = ordinal_snapshots(self.snapshots, "dataflow_id", "dataflow_dttm")
-        self._reduced = (
-            with_keys(self.raw)
-            .where(F.col(RK).isNotNull())
-            .groupBy("dataflow_id", RK)
-            .agg(
-                F.min("hashdiff_key").alias("hash"),
-                F.min(F.struct(*[F.col(c) for c in ROW_FIELDS])).alias("payload"),
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        present = (
-            self._reduced.select("dataflow_id", RK, "hash")
-            .join(snaps.select(F.col("snap_id").alias("dataflow_id"), "idx"), "dataflow_id")
-            .select(RK, "idx", "hash", F.struct(F.col("dataflow_id").alias("src")).alias("row"))
-        )
-        live = current_rows(self.versions).where(F.col("delete_flg") == 0)
-        initial = live.select(
-            RK, F.col("hashdiff_key").alias("hash"), F.struct(F.lit(None).cast("string").alias("src")).alias("row")
-        )
-        out = replay(present, snaps, initial, RK).select(
-            RK, "snap_id", "snap_ts", "change", "hash", F.col("row.src").alias("src")
-        )
-        snap_pay = self._reduced.select(F.col("dataflow_id").alias("src"), RK, F.col("payload").alias("_ps"))
-        init_pay = _row_struct(live).select(F.col(RK).alias("_irk"), F.col("row").alias("_pi"))
-        joined = out.join(snap_pay, ["src", RK], "left")
-        joined = joined.join(init_pay, (joined[RK] == init_pay["_irk"]) & joined["src"].isNull(), "left")
-        p = F.coalesce(F.col("_ps"), F.col("_pi"))
-        return joined.select(
-            F.col("snap_id").alias("dataflow_id"),
-            F.col("snap_ts").alias("dataflow_dttm"),
-            F.lit(OFFER_SOURCE).alias("source_system_dk"),
-            F.col(RK),
-            F.col("snap_ts").alias("valid_from"),
-            F.col("hash").alias("hashdiff_key"),
-            F.lit(1).cast("smallint").alias("actual_flg"),
-            F.when(F.col("change") == "deleted", 1).otherwise(0).cast("smallint").alias("delete_flg"),
-            *[p[c].alias(c) for c in OFFER_PAYLOAD],
-            F.col("change"),
+    ``again(dataflow_id, dataflow_dttm, idx)`` lists snapshots that were applied before and landed again,
+    with the number of snapshots to apply before them. They only add keys that were never held until then.
+    """
+    src = lambda c: F.struct(c.cast("string").alias("src")).alias("row")
+    rows = reduced.select("dataflow_id", RK, "hash")
+    present = rows.join(snapshots.select("dataflow_id", "idx"), "dataflow_id").select(RK, "idx", "hash", src(F.col("dataflow_id")))
+    live = state.where(F.col("delete_flg") == 0)
+    initial = live.select(RK, F.lit(-1).alias("idx"), F.col("hashdiff_key").alias("hash"), src(F.lit(None)))
+    added = None
+    if again is not None:
+        first = F.min(F.struct("dataflow_dttm", "dataflow_id", "idx", "hash"))
+        late = rows.join(again, "dataflow_id").groupBy(RK).agg(first.alias("_f")).select(RK, "_f.*")
+        seen = present.groupBy(RK).agg(F.min("idx").alias("_seen"))
+        late = late.join(state.select(RK), RK, "left_anti").join(seen, RK, "left")
+        late = late.where(F.coalesce(F.col("_seen") >= F.col("idx"), F.lit(True)))
+        initial = initial.unionByName(late.select(RK, (F.col("idx") - 1).alias("idx"), "hash", src(F.col("dataflow_id"))))
+        added = late.select(
+            RK, F.col("dataflow_id").alias("snap_id"), F.col("dataflow_dttm").alias("snap_ts"), F.lit("new").alias("change"),
+            "hash", F.col("dataflow_id").alias("src"),
         )
+    numbered = snapshots.select(F.col("dataflow_id").alias("snap_id"), F.col("dataflow_dttm").alias("snap_ts"), "idx")
+    out = replay(present, numbered, initial, RK).select(RK, "snap_id", "snap_ts", "change", "hash", F.col("row.src").alias("src"))
+    return out if added is None else out.unionByName(added)
 
-    def __exit__(self, *exc) -> None:
-        if self._reduced is not None:
-            self._reduced.unpersist()
+
+def with_payload(changes: DataFrame, reduced: DataFrame, state: DataFrame) -> DataFrame:
+    """Satellite rows, with ``change``, for the result of ``narrow_changes``: payloads are fetched for changed keys alone."""
+    landed = reduced.select(F.col("dataflow_id").alias("src"), RK, "payload")
+    stored = state.select(RK, F.struct(*[F.col(c) for c in ROW_FIELDS]).alias("payload"))
+    rows = changes.join(landed, ["src", RK]).select(*changes.columns, "payload").unionByName(
+        changes.where(F.col("src").isNull()).join(stored, RK).select(*changes.columns, "payload")
+    )
+    return rows.select(
+        F.col("snap_id").alias("dataflow_id"),
+        F.col("snap_ts").alias("dataflow_dttm"),
+        F.lit(OFFER_SOURCE).alias("source_system_dk"),
+        F.col(RK),
+        F.col("snap_ts").alias("valid_from"),
+        F.col("hash").alias("hashdiff_key"),
+        F.lit(1).cast("smallint").alias("actual_flg"),
+        F.when(F.col("change") == "deleted", 1).otherwise(0).cast("smallint").alias("delete_flg"),
+        *[F.col(f"payload.{c}").alias(c) for c in OFFER_PAYLOAD],
+        F.col("change"),
+    )
 
 
 def first_snapshot(raw: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def replay_states(present: DataFrame, initial: DataFrame | None, key: str) -> Da
 
     The initial state enters as a row at ordinal -1 (``is_init``), so the stored
     history and the snapshots are read by the same ``lag``/``lead``/``last``
-    window over one shuffle by key. Adds ``change`` ('new', 'changed', or NULL
+    window over one shuffle by key. An ``idx`` of its own lets a key join later: it
+    counts as live from right after that snapshot on. Adds ``change`` ('new', 'changed', or NULL
     for unchanged and for the pseudo-rows), ``next_idx``, and ``_before`` /
     ``_after``: the stored version, as struct(h, r), before and after the row.
     """
@@ -45,7 +46,7 @@ def replay_states(present: DataFrame, initial: DataFrame | None, key: str) -> Da
     if initial is not None:
         extra = [c for c in present.columns if c not in (key, "idx", "hash", "row")]
         init = initial.select(
-            F.col(key), F.lit(-1).alias("idx"), F.col("hash"), F.col("row"),
+            F.col(key), F.col("idx") if "idx" in initial.columns else F.lit(-1).alias("idx"), F.col("hash"), F.col("row"),
             *[F.lit(None).cast(present.schema[c].dataType).alias(c) for c in extra],
         ).withColumn("is_init", F.lit(True))
         rows = rows.unionByName(init)

@@ -212,24 +212,6 @@ def snapshot_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.groupBy("dataflow_id").agg(F.max("dataflow_dttm").alias("dataflow_dttm"), F.count(F.lit(1)).alias("rows"))
 
 
-def advance_load_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New hub and satellite bookmarks after loading every landed row. Reads offer_snapshots, load_cuts."""
-    cut_table = read_table(spark, tables_dir, "load_cuts")
-    raw = _snapshots(spark, tables_dir)
-    out = None
-    for job, table in (cuts.HUB_JOB, cuts.SAT_JOB):
-        old = cuts.job_cut(cut_table, job)
-        newest = cuts.since_cut(raw, old).agg(F.max("dataflow_dttm").alias("m"))
-        row = newest.select(
-            F.lit(job).alias("job_nm"),
-            F.lit(table).alias("table_nm"),
-            F.lit(cuts.CUT_FIELD).alias("cut_field_nm"),
-            cuts.format_cut(F.coalesce(F.col("m"), F.lit(old).cast("timestamp_ntz"))).alias("cut_field_value"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
 def load_offer_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys landed after the hub cut that the hub lacks, once each. Reads offer_snapshots, offer_hub, load_cuts."""
     cut = cuts.job_cut(read_table(spark, tables_dir, "load_cuts"), cuts.HUB_JOB[0])
@@ -302,13 +284,10 @@ def conform_offer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_offer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the conformed satellite (every payload column kept) and return its key, history and price columns."""
+    """Write the conformed satellite and return it, every payload column included."""
     path = os.path.join(run_dir(spark, "offer-conformed"), "offers")
     conform_offer_rows(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path).select(
-        "source_system_dk", RK, "valid_from", "hashdiff_key", "actual_flg", "delete_flg", "id_offer", "address", "price",
-        "latitude", "longitude",
-    )
+    return spark.read.parquet(path)
 
 
 def version_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,9 +255,10 @@ def _snapshot_rows_with_region(spark, tables_dir) -> DataFrame:
 
 def region_median_rent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of shown rent per region over (snapshot, key) rows. Reads offer_snapshots, area_regions, city_aliases."""
-    rows = _snapshot_rows_with_region(spark, tables_dir).where((F.col("value") > 0) & F.col("region").isNotNull())
+    rows = _snapshot_rows_with_region(spark, tables_dir).where(F.col("value") > 0)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], 10_000)
-    return rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    # Rows without a region are dropped by their count: a filter on the region would be pushed down to every landed row.
+    return rows.groupBy("region").agg(F.count("region").alias("n"), q.alias("_q")).where("n > 0").select(
         "region", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
     )
 

@@ -1,3 +1,2 @@
 -- conform_offer_schema: the rows this query returns, stated in DuckDB SQL over the stored tables.
-SELECT source_system_dk, apartment_offer_rk, valid_from, hashdiff_key, actual_flg, delete_flg, id_offer, address, price,
-       CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude FROM offer_versions
+SELECT * EXCLUDE (dataflow_id, dataflow_dttm), CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude FROM offer_versions

@@ -18,6 +18,9 @@ import posixpath
 import re
 import sys
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -37,6 +40,7 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
+BATCH_ROWS = 2000  # decoded rows that a task holds at a time
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 CELLS_SCHEMA = T.StructType(
@@ -73,44 +77,61 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell values of the first sheet, row by row, as text (NULL for empty cells)."""
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    with z.open("xl/sharedStrings.xml") as f:
+        return [_text(node) for node in _elements(f, "si")]
+
+
+def _elements(f: BinaryIO, name: str) -> Iterator[ET.Element]:
+    """Each ``name`` element of a stream of markup; the tree built so far is dropped after each one."""
+    parser = ET.iterparse(f, events=("start", "end"))
+    open_nodes: list[ET.Element] = []
+    for event, node in parser:
+        if event == "start":
+            open_nodes.append(node)
+            continue
+        open_nodes.pop()
+        if node.tag == f"{{{_NS['m']}}}{name}":
+            yield node
+            if open_nodes:
+                open_nodes[-1].clear()
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Cell values of the first sheet, row by row as the sheet is read, as text (NULL for empty cells)."""
     z = zipfile.ZipFile(io.BytesIO(content))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    root = ET.fromstring(z.read(_first_sheet(z)))
-    rows = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _column_index(_REF.match(ref).group(1)) if ref else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                is_ = c.find("m:is", _NS)
-                value = _text(is_) if is_ is not None else None
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            else:
-                value = None if v is None else v.text
-            values[col] = value
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+    shared = _shared_strings(z)
+    with z.open(_first_sheet(z)) as sheet:
+        for row in _elements(sheet, "row"):
+            values: dict[int, str | None] = {}
+            for pos, c in enumerate(row.findall("m:c", _NS)):
+                ref = c.get("r")
+                col = _column_index(_REF.match(ref).group(1)) if ref else pos
+                kind = c.get("t", "n")
+                v = c.find("m:v", _NS)
+                if kind == "s":
+                    value = shared[int(v.text)] if v is not None else None
+                elif kind == "inlineStr":
+                    is_ = c.find("m:is", _NS)
+                    value = _text(is_) if is_ is not None else None
+                elif kind == "b":
+                    value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
+                else:
+                    value = None if v is None else v.text
+                values[col] = value
+            width = max(values) + 1 if values else 0
+            yield [values.get(i) for i in range(width)]
 
 
 def _decode(batches):
+    columns = [f.name for f in CELLS_SCHEMA.fields]
     for pdf in batches:
-        out = []
         for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            for i, cells in enumerate(sheet_rows(bytes(content))):
-                out.append({"path": path, "modificationTime": mtime, "row_no": i, "n_cells": len(cells), "cells": cells})
-        yield pd.DataFrame(out, columns=[f.name for f in CELLS_SCHEMA.fields])
+            numbered = enumerate(sheet_rows(bytes(content)))
+            while part := list(islice(numbered, BATCH_ROWS)):
+                yield pd.DataFrame([(path, mtime, i, len(cells), cells) for i, cells in part], columns=columns)
 
 
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:

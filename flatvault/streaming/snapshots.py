@@ -10,8 +10,8 @@ after a stop therefore rewrites the same partitions: nothing is appended twice a
 nothing is skipped. Inside a batch, snapshots apply in landing-time order through
 the same load as a refresh. A new snapshot not later than the history already
 applied is rejected and recorded, not applied; rows of an applied snapshot that land
-late only add offers it lacked. Each batch starts from the current-state table (one
-row per key) the previous batch wrote, so it never re-reads the whole satellite history.
+late only add offers that were never held. Each batch starts from the current state (one
+row per key) the previous batch left, so it never re-reads the whole satellite history.
 """
 
 from __future__ import annotations
@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatvault.operators import history, offers
+from flatvault.operators import offers
 from flatvault.plans.warehouse import SATELLITE, OfferWarehouse, append_versions
 from flatvault.schema import OFFER_RAW_SCHEMA, SATELLITE_COLUMNS
 from flatvault.sources import layers
 
 REJECTED = "rejected_snapshots"
 PROGRESS = "progress"
-STATE = "stream_state"
 LANDED, ANNOUNCED = "landed", "announced"
 _PROGRESS_SCHEMA = "batch_id bigint, applied_ts timestamp_ntz, state string"
 
@@ -44,22 +43,18 @@ def land(spark: SparkSession, snapshots: DataFrame, landing_dir: str) -> None:
 
 
 def _before(spark: SparkSession, wh: OfferWarehouse, batch_id: int):
-    """(state, latest applied time) left by the other batches that applied snapshots.
+    """(version of the state, latest applied time) left by the other batches that applied snapshots.
 
-    Reads the small progress table and the newest other batch's current-state
-    table (one row per key). A batch re-run after a stop keeps its id, so its
-    own earlier progress row is ignored. Without progress, the state is derived
-    once from the stored history (minus anything this batch wrote), and the
-    latest applied time is the newest version time there.
+    A batch re-run after a stop keeps its id, so its own earlier progress row is ignored.
+    Without progress, the state is derived once from the stored history (minus anything this
+    batch wrote), and the latest applied time is the newest version time there.
     """
     progress = layers.read_layer(spark, wh.root, PROGRESS, spark.createDataFrame([], _PROGRESS_SCHEMA))
     prev = progress.where(F.col("batch_id") != batch_id).agg(F.max(F.struct("applied_ts", "batch_id", "state")).alias("p")).first()["p"]
     if prev is not None:
-        like = wh.satellite().select(*SATELLITE_COLUMNS)
-        state = spark.read.schema(like.schema).parquet(layers.path(wh.root, prev["state"]))
-        return state, prev["applied_ts"]
-    hist = wh.satellite(skip=f"batch-{batch_id}")
-    return history.current_rows(hist), hist.agg(F.max("valid_from")).first()[0]
+        return prev["state"], prev["applied_ts"]
+    step = f"batch-{batch_id}"
+    return wh.state_before(step, None), wh.satellite(skip=step).agg(F.max("valid_from")).first()[0]
 
 
 def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, batch_id: int = 0) -> None:
@@ -72,7 +67,7 @@ def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, b
     step = f"batch-{batch_id}"
     applied = wh.applied(skip=step).select("dataflow_id")
     snaps = offers.snapshots_of(batch).join(applied, "dataflow_id", "left_anti").collect()  # one row per new snapshot
-    state, latest = _before(spark, wh, batch_id)
+    since, latest = _before(spark, wh, batch_id)
     stale_ids = [r["dataflow_id"] for r in snaps if latest is not None and r["dataflow_dttm"] <= latest]
     if stale_ids:
         stale = offers.snapshots_of(batch.where(F.col("dataflow_id").isin(stale_ids)))
@@ -80,12 +75,10 @@ def apply_snapshots(spark: SparkSession, batch: DataFrame, wh: OfferWarehouse, b
         batch = batch.where(~F.col("dataflow_id").isin(stale_ids))
     if batch.isEmpty():
         return
-    _, after = append_versions(spark, batch, wh, state, step)
-    state_dir = f"{STATE}/{step}"
-    after.write.mode("overwrite").parquet(layers.path(wh.root, state_dir))
+    append_versions(spark, batch, wh, since, step, step)
     times = [r["dataflow_dttm"] for r in snaps if r["dataflow_id"] not in stale_ids]
-    newest = max(times + [latest] * (latest is not None))
-    layers.append_rows(spark.createDataFrame([(batch_id, newest, state_dir)], _PROGRESS_SCHEMA), wh.root, PROGRESS)
+    newest = max(times + [latest] * (latest is not None), default=None)
+    layers.append_rows(spark.createDataFrame([(batch_id, newest, step)], _PROGRESS_SCHEMA), wh.root, PROGRESS)
 
 
 def start(

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from flatvault.operators import history
+from flatvault.operators.offers import satellite_delta
 from flatvault.plans import offers, warehouse
 from flatvault.plans.warehouse import OfferWarehouse
+from flatvault.schema import BASE_SCHEMAS, SATELLITE_COLUMNS
 from flatvault.sources import layers
 from flatvault.sources.tables import read_table
 from tests.compare import canon
@@ -54,8 +57,6 @@ def test_refresh_keeps_vault_properties(spark, scratch):
     """Every satellite key is in the hub, and each key has exactly one current row."""
     from pyspark.sql import functions as F
 
-    from flatvault.operators import history
-
     tables = os.path.join(data_root(), "odd")
     wh = OfferWarehouse(spark, tables, scratch)
     warehouse.refresh(spark, read_table(spark, tables, "offer_snapshots"), wh).collect()
@@ -101,9 +102,11 @@ def _offers(spark, run: str, landed: str, ids: list[int]):
     return rows.select("dataflow_id", "dataflow_dttm", *OFFER_PAYLOAD)
 
 
-def _empty_base(spark, folder: str) -> str:
+def _empty_base(spark, folder: str, versions=None) -> str:
+    """Stored tables without rows, but for those of ``versions``."""
     for t in ("offer_versions", "offer_hub", "load_cuts"):
-        read_table(spark, os.path.join(data_root(), "sf0.001"), t).limit(0).write.parquet(os.path.join(folder, f"{t}.parquet"))
+        rows = spark.createDataFrame([], BASE_SCHEMAS[t]) if versions is None or t != "offer_versions" else versions
+        rows.write.parquet(os.path.join(folder, f"{t}.parquet"))
     return folder
 
 
@@ -121,6 +124,50 @@ def test_snapshot_that_lands_again_keeps_what_it_wrote(spark, scratch):
     assert [(r.dataflow_id, r.new_versions, r.tombstones) for r in report] == [("S2", 0, 2)]
 
 
+def _stored_history(spark, scratch: str):
+    """A warehouse that starts from stored snapshots S1 and S2, of which S2 left offers 2 and 3 live."""
+    stored = _offers(spark, "S1", "2026-01-01 05:00:00", [1, 2]).unionByName(_offers(spark, "S2", "2026-01-02 05:00:00", [2, 3]))
+    versions = satellite_delta(stored, spark.createDataFrame([], BASE_SCHEMAS["offer_versions"])).select(*SATELLITE_COLUMNS)
+    return OfferWarehouse(spark, _empty_base(spark, os.path.join(scratch, "base"), versions), os.path.join(scratch, "wh"))
+
+
+def _live(wh) -> set[int]:
+    return {r.id_offer for r in history.live_rows(wh.satellite()).collect()}
+
+
+def test_snapshot_of_the_stored_history_that_lands_again_closes_nothing(spark, scratch):
+    wh = _stored_history(spark, scratch)
+    # Offer 1 was closed by S2, offer 9 was never held; offers 2 and 3 are missing from what lands.
+    report = warehouse.refresh(spark, _offers(spark, "S1", "2026-01-05 05:00:00", [1, 9]), wh).collect()
+    assert [(r.dataflow_id, r.new_versions, r.changed_versions, r.tombstones) for r in report] == [("S1", 1, 0, 0)]
+    assert _live(wh) == {2, 3, 9}
+
+
+def test_snapshots_that_land_again_between_new_ones(spark, scratch):
+    """What they add joins at their time: only offers that no snapshot held until then."""
+    wh = _stored_history(spark, scratch)
+    landed = [("N1", 3, [2, 4]), ("S2", 4, [3, 4, 5, 6, 7]), ("N2", 5, [2, 5, 7, 8]), ("S1", 6, [8, 9])]
+    rows = None
+    for run, day, ids in landed:
+        part = _offers(spark, run, f"2026-01-{day:02d} 05:00:00", ids)
+        rows = part if rows is None else rows.unionByName(part)
+    report = {r.dataflow_id: (r.new_versions, r.changed_versions, r.tombstones) for r in warehouse.refresh(spark, rows, wh).collect()}
+    # N1 adds 4 and closes 3; S2 adds 5, 6 and 7; N2 adds 8 and closes 4 and 6; S1 adds 9.
+    assert report == {"N1": (1, 0, 1), "S2": (3, 0, 0), "N2": (1, 0, 2), "S1": (1, 0, 0)}
+    assert _live(wh) == {2, 5, 7, 8, 9}
+
+
+def test_small_change_rewrites_its_buckets_only(spark, scratch):
+    wh = OfferWarehouse(spark, _empty_base(spark, os.path.join(scratch, "base")), os.path.join(scratch, "wh"))
+    many = list(range(100))
+    warehouse.refresh(spark, _offers(spark, "S1", "2026-01-01 05:00:00", many), wh).collect()
+    warehouse.refresh(spark, _offers(spark, "S2", "2026-01-02 05:00:00", many + [100]), wh).collect()
+    versions = sorted(spark.read.parquet(os.path.join(wh.root, "state", "versions")).collect(), key=lambda r: r.at)
+    before, after = versions[-2].folders, versions[-1].folders
+    assert len(before) == len(after) == 8 and sum(a != b for a, b in zip(before, after)) == 1
+    assert sum(versions[-1].sizes) == 101 == wh.states.read(versions[-1].version).count()
+
+
 def test_refresh_in_two_steps_equals_one_load(spark, scratch):
     """Split between the two landing times of a snapshot that landed twice."""
     from pyspark.sql import functions as F

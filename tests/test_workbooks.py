@@ -32,7 +32,7 @@ def test_sheet_rows_decode_cell_kinds(tmp_path):
     )
     _xlsx(path, ["id", "rooms", "lift"], rows)
     with open(path, "rb") as f:
-        got = sheet_rows(f.read())
+        got = list(sheet_rows(f.read()))
     assert got == [["id", "rooms", None, "lift"], ["1005", None, "Ростов", "TRUE"]]
 
 
