@@ -44,3 +44,13 @@ def mercator_pixels(lat: Column, lon: Column, zoom: int) -> tuple[Column, Column
     x = (lon + F.lit(180.0)) / F.lit(360.0) * F.lit(scale)
     y = (F.lit(0.5) - F.ln(F.tan(F.lit(math.pi / 4) + lat * F.lit(math.pi / 360.0))) / F.lit(2 * math.pi)) * F.lit(scale)
     return x, y
+
+
+EARTH_KM = 6371.0
+
+
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in kilometres of two points in degrees."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

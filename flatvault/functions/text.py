@@ -55,3 +55,12 @@ def plain_number(x: Column) -> Column:
         F.regexp_replace(x.cast("decimal(38,20)").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ".0"
     )
     return F.when(s.contains("E"), plain).otherwise(s)
+
+
+# Eleven digits from 7 or 8 on, with up to two spaces, dashes or brackets between two of them, and a leading plus.
+PHONE = r"\+?(?<![0-9])[78](?:[ \u00A0()\-]{0,2}[0-9]){10}(?![0-9])"
+
+
+def without_phones(text: Column) -> Column:
+    """``text`` with three stars in place of each phone number."""
+    return F.regexp_replace(text, PHONE, "***")

@@ -82,3 +82,23 @@ def superseded_versions(versions: DataFrame, key: str = RK) -> DataFrame:
         .agg(F.min("valid_from").alias("first_valid_from"), F.count(F.lit(1)).alias("actual_rows"))
         .where(F.col("actual_rows") > 1)
     )
+
+
+def real_changes(versions: DataFrame, key: str = RK) -> DataFrame:
+    """Each key's history without rows that changed nothing, with ``valid_to`` and a rebuilt ``actual_flg``.
+
+    Of rows equal in time and ``delete_flg`` the smallest hash counts; at equal times the
+    tombstone comes last. A version equal to the one right before it and a tombstone right
+    after a tombstone are dropped. ``valid_to`` is the start of the key's next row, NULL for its last.
+    Rows without a key are left out. Repeats are reduced before the window, which then holds
+    no more rows of a key than there were loads.
+    """
+    at = [key, "valid_from", "delete_flg"]
+    rest = [c for c in versions.columns if c not in (*at, "hashdiff_key", "actual_flg")]
+    rows = versions.where(F.col(key).isNotNull()).groupBy(*at).agg(F.min(F.struct("hashdiff_key", *rest)).alias("_r"))
+    w = Window.partitionBy(key).orderBy("valid_from", "delete_flg")
+    before = F.lag(F.struct("delete_flg", F.col("_r.hashdiff_key").alias("hash"))).over(w)
+    same = (F.col("_b.delete_flg") == F.col("delete_flg")) & ((F.col("delete_flg") == 1) | (F.col("_b.hash") == F.col("_r.hashdiff_key")))
+    rows = rows.withColumn("_b", before).where(~F.coalesce(same, F.lit(False))).withColumn("valid_to", F.lead("valid_from").over(w))
+    last = F.col("valid_to").isNull().cast("smallint").alias("actual_flg")
+    return rows.select(*at, "valid_to", last, *[F.col(f"_r.{c}").alias(c) for c in ("hashdiff_key", *rest)])

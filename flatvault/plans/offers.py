@@ -43,18 +43,17 @@ def snapshot_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latest_rows(snapshots: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the newest landed row of each key (latest landing, then smallest hashdiff)."""
+    keyed = offers.with_keys(snapshots).where(F.col(RK).isNotNull())
+    order = [(-micros(F.col("dataflow_dttm"))).alias("_o1"), F.col("hashdiff_key").alias("_o2")]
+    return keyed.groupBy(RK).agg(F.min(F.struct(*order, *columns)).alias("_p")).select(RK, *[F.col(f"_p.{c}").alias(c) for c in columns])
+
+
 def latest_offer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest landed row of each key (latest landing, then smallest hashdiff). Reads offer_snapshots."""
-    keyed = offers.with_keys(_snapshots(spark, tables_dir)).where(F.col(RK).isNotNull())
-    cols = ["dataflow_id", "dataflow_dttm", "hashdiff_key", "id_offer", "address", "price", "description"]
-    pick = F.min(
-        F.struct(
-            (-micros(F.col("dataflow_dttm"))).alias("_o1"),
-            F.col("hashdiff_key").alias("_o2"),
-            *[F.col(c) for c in cols],
-        )
-    )
-    return keyed.groupBy(RK).agg(pick.alias("_p")).select(RK, *[F.col(f"_p.{c}").alias(c) for c in cols])
+    columns = ["dataflow_id", "dataflow_dttm", "hashdiff_key", "id_offer", "address", "price", "description"]
+    return latest_rows(_snapshots(spark, tables_dir), columns)
 
 
 def live_offers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatvault.functions import text
-from flatvault.functions.geo import mercator_pixels
+from flatvault.functions.geo import distance_km, mercator_pixels
 from flatvault.functions.prices import comparable_price as comparable_price_expr
 from flatvault.functions.prices import display_price as display_price_expr
 from flatvault.functions.regions import with_region
@@ -206,6 +206,43 @@ def bulk_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def coordinates_to_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses of shown offers that have no coordinates, or some that lie nearer to another region's centre.
+
+    Reads offer_versions, geocoder_replies, coordinate_fixes, area_regions, city_aliases.
+    """
+    places = offer_mart(spark, tables_dir).groupBy("address").agg(
+        F.count(F.lit(1)).alias("offers"), F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude")
+    )
+    centre = F.struct("priority", "region", "lat", "lon")
+    centres = _t(spark, tables_dir, "area_regions").agg(F.collect_list(centre)).scalar()
+    away = lambda c: F.struct(distance_km(F.col("latitude"), F.col("longitude"), c["lat"], c["lon"]).alias("km"), c["priority"], c["region"].alias("region"))
+    found = _with_region(spark, tables_dir, places).withColumn("_c", centres).withColumn("_away", F.transform("_c", away))
+    found = found.withColumns({
+        "_near": F.array_min("_away"), "_own": F.array_min(F.filter("_away", lambda a: a["region"] == F.col("region"))),
+    })
+    missing = F.col("latitude").isNull() | F.col("longitude").isNull()
+    reason = F.when(missing, "missing").when(F.col("_near.km") < F.col("_own.km"), "elsewhere")
+    known = lambda c: F.when(~missing, c)
+    return found.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "address", "reason", "offers", "region", "latitude", "longitude",
+        known(F.col("_near.region")).alias("nearest_region"), known(F.col("_own.km")).alias("km"),
+    )
+
+
+def publish_public_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the offers as visitors see them without registering: no contacts, and none left in the descriptions.
+
+    Reads offer_versions, geocoder_replies, coordinate_fixes.
+    """
+    path = f"{run_dir(spark, 'public-preview')}/offers"
+    offer_mart(spark, tables_dir).select(
+        RK, "amount_rooms", "address", "square", display_price_expr(F.col("price")).alias("price"),
+        text.without_phones(F.col("description")).alias("description"), "link_to_offer", "latitude", "longitude",
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- regions ------------------------------------------------------------------------------------
 
 def classify_region(spark: SparkSession, tables_dir: str) -> DataFrame:
