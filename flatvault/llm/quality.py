@@ -66,6 +66,7 @@ class NeighbourVote:
             best = np.argpartition(-near, self.neighbours - 1, axis=1)[:, : self.neighbours]
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 0) ** 8 + 1e-9
             out[i : i + block] = (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
+        out[[not t for t in texts]] = self.labels.mean()
         return np.clip(out, 0, 1)
 
 
@@ -73,7 +74,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = 4000) -> Callable[[Colu
     """Learn from at most ``limit`` labelled documents; returns a function that scores a text column.
 
     ``labels`` has ``doc_id`` and ``label`` (1: good). A score lies between 0 and 1. NULL and
-    empty texts are compared like any other, as texts without terms. Without any
+    empty texts have no neighbours: they score the share of label 1. Without any
     labelled document every score is 0.5. Whole texts are scored, however long.
     """
     sample = labelled_sample(docs, labels, limit)
