@@ -59,14 +59,44 @@ def source_targets(sizes: DataFrame, schedule: list[tuple[float, float]], most:
     )
 
 
+_PLACED = ["doc_id", "source", "size", "source_size", "target", "tilt", "rank", "order", "middle", "copies"]
+
+
+def _filled(placed: DataFrame, most: int) -> DataFrame:
+    """``placed`` with more copies of documents that fit into what a source still lacks, the longest first.
+
+    For each source and each doubling of the size, a few documents are candidates: enough to fill
+    any gap to within a short document, and few however large the source is.
+    """
+    lack = placed.groupBy("rank").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("lack"))
+    spare = placed.join(lack, "rank").where((F.col("size") > 0) & (F.col("size") <= F.col("lack")) & (F.col("copies") < most))
+    one = F.min(F.struct("order", "doc_id", "size", (most - F.col("copies")).alias("spare")))
+    few = spare.groupBy("rank", "lack", F.floor(F.log2("size")).alias("class"), F.pmod("order", F.lit(4)).alias("slot")).agg(one.alias("d"))
+    longest = F.reverse(F.array_sort(F.collect_list(F.struct("d.size", "d.order", "d.doc_id", "d.spare"))))
+    few = few.groupBy("rank", "lack").agg(longest.alias("found"))
+
+    def take(state: Column, d: Column) -> Column:
+        more = F.least(d["spare"], F.floor(state["lack"] / d["size"]).cast("int"))
+        taken = F.struct(d["order"].alias("order"), d["doc_id"].alias("doc_id"), more.alias("more"))
+        return F.struct((state["lack"] - more * d["size"]).alias("lack"), F.concat(state["taken"], F.array(taken)).alias("taken"))
+
+    kind = placed.schema["doc_id"].dataType.simpleString()
+    start = F.struct(F.col("lack"), F.array().cast(f"array<struct<order:bigint,doc_id:{kind},more:int>>").alias("taken"))
+    more = few.select("rank", F.explode(F.aggregate("found", start, take)["taken"]).alias("t")).where(F.col("t.more") > 0)
+    more = more.select(F.col("rank").alias("_rank"), F.col("t.order").alias("_order"), F.col("t.doc_id").alias("_id"), F.col("t.more").alias("_more"))
+    same = (F.col("rank") == F.col("_rank")) & (F.col("order") == F.col("_order")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    copies = F.least(F.lit(most), F.col("copies") + F.coalesce("_more", F.lit(0)))
+    return placed.join(F.broadcast(more), same, "left").withColumn("copies", copies).drop("_rank", "_order", "_id", "_more")
+
+
 def mix(spark: SparkSession, docs: DataFrame, schedule: list[tuple[float, float]], most: int = 3) -> DataFrame:
     """How often and when training sees each document.
 
     Returns ``(doc_id, source, size, source_size, target, copies, taken, positions)``:
     ``taken`` is ``copies`` times ``size``, and ``positions`` has one moment of
     training between 0 and 1 for each copy. A source takes whole documents in a
-    fixed shuffled order until its target is met, at most ``most`` times each, so it
-    misses the target by half a document at most. NULL and empty texts have size 0;
+    fixed shuffled order as long as they fit its target, at most ``most`` times each. Where the
+    next one is too long for what is left, shorter ones fill the gap. NULL and empty texts have size 0;
     a NULL source is a source. Repeated rows count as separate documents. No
     documents give no rows; other columns are ignored.
     """
@@ -82,17 +112,20 @@ def mix(spark: SparkSession, docs: DataFrame, schedule: list[tuple[float, float]
     inside = Window.partitionBy("rank", "range").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = known.withColumn("upto", F.sum("size").over(inside)).join(ranges, ["rank", "range"])
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
-    copies = F.ceil((F.col("target") - middle) / F.nullif("source_size", F.lit(0)))
+    end = F.col("before") + F.col("upto")
+    copies = F.floor((F.col("target") - end) / F.nullif("source_size", F.lit(0))) + 1
     placed = placed.withColumn("middle", middle).withColumn(
         "copies", F.greatest(F.lit(0), F.least(F.lit(most), F.coalesce(copies, F.lit(0)))).cast("int")
     )
 
     def moment(copy: Column) -> Column:
         # Share y of the target is due at t where t + tilt * (t * t - t) = y.
-        y = (copy * F.col("source_size") + F.col("middle")) / F.col("target")
+        # Copies beyond the target's own order fill gaps: they start again from the beginning.
+        y = F.pmod((copy * F.col("source_size") + F.col("middle")) / F.col("target"), F.lit(1.0))
         fall = 1 - F.col("tilt")
         return 2 * y / (fall + F.sqrt(fall * fall + 4 * F.col("tilt") * y))
 
+    placed = _filled(saved(spark, placed.select(*_PLACED), "document-copies"), most)
     times = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), moment))
     return placed.select(
         "doc_id", "source", "size", "source_size", "target", "copies",

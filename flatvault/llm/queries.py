@@ -50,7 +50,7 @@ def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = curriculum.mix(spark, read_table(spark, tables_dir, "documents"), SCHEDULE)
     first = F.element_at(F.when(F.size("positions") > 0, F.col("positions")), 1).alias("position")
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", first).orderBy(
-        F.col("position").asc_nulls_last()
+        F.col("position").asc_nulls_last(), F.xxhash64("doc_id")  # documents not taken have no position: spread them
     )
 
 

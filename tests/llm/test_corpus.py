@@ -71,6 +71,8 @@ def test_scores_tell_held_out_texts_apart(spark, fit):
     held = [(r["doc_id"] % 3 == 0, r["s"] >= 0.5) for r in scored if r["doc_id"] is not None and 200 <= r["doc_id"] < 300]
     assert np.mean([a == b for a, b in held]) > 0.95
     assert len(scored) == len(rows) and all(0 <= r["s"] <= 1 for r in scored)
+    if fit is quality.fit:
+        assert {round(r["s"], 6) for r in scored if r["doc_id"] in (900, 901)} == {round(67 / 200, 6)}
     assert {r["s"] for r in docs.select(fit(docs, labels.limit(0))(F.col("text")).alias("s")).collect()} == {0.5}
 
 
@@ -90,6 +92,17 @@ def test_mix_meets_targets(spark):
     assert curriculum.mix(spark, _docs(spark, rows).limit(0), [(1.0, 1.0)]).collect() == []
 
 
+def test_small_source_with_a_long_document_comes_near_its_target(spark):
+    rows = [(i, "a", n) for i, n in enumerate([479, 2065, 31, 8])] + [(i + 10, "b", 40) for i in range(100)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, s, n in rows], "doc_id long, text string, source string")
+    plan = curriculum.mix(spark, docs, [(1.0, 1.0), (3.0, 3.0)]).collect()
+    taken = {s: sum(r["taken"] for r in plan if r["source"] == s) for s in "ab"}
+    target = {r["source"]: r["target"] for r in plan}
+    assert target["a"] > 1600 and taken["a"] == 3 * (479 + 31 + 8)  # all that fits without the long document
+    assert 0 <= target["b"] - taken["b"] < 40
+    assert all(len(r["positions"]) == r["copies"] <= 3 and all(0 <= t <= 1 for t in r["positions"]) for r in plan)
+
+
 def test_phrases_exact_and_near(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     rows = [(1, "zero " + item.upper() + " end"), (2, item.replace("seven", "7")), (3, "x. one-two, " + item[8:]), (4, "b a b tiny b"), *ODD]
