@@ -94,6 +94,12 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.sizes = (np.zeros(0, np.int32) for _ in range(3))
 
+    def rest(self) -> None:
+        """Give back memory before the worker waits for its next task, which may be quite another job."""
+        if len(self.known) > KNOWN_WORDS // 2:
+            self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _pieces(self, strings: pa.Array) -> np.ndarray:
         """Number of each string among the known ones; new ones go through the tokenizer."""
         coded = strings.dictionary_encode()
@@ -171,6 +177,8 @@ def write_token_files(
                     before, size, ids, keys = before + size, 0, [], []
         if ids:
             yield block()
+        ids = []
+        encoder.rest()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ddl = (
