@@ -140,7 +140,7 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows that share a doc_id, NULL included, follow the same decision.
     """
     steps = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max("positions").alias("_positions"))
-    steps = broadcast_if_small(saved(docs.sparkSession, steps, "training-steps"), 500_000)
+    steps = broadcast_if_small(saved(docs.sparkSession, steps, "training-steps"))
     seen = docs.join(steps, docs["doc_id"].eqNullSafe(F.col("_id")))
     seen = seen.select(*[docs[c] for c in docs.columns], F.explode("_positions").alias("_position"))
     return seen.repartitionByRange("_position").sortWithinPartitions("_position").drop("_position")

@@ -1,19 +1,22 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Found values are validated first: account numbers by length, addresses by range,
-dates by the calendar. The characters that identify somebody are then read as one
-number in a mixed base, permuted by a keyed Feistel network, and written back in the
-same format. The permutation depends on the key and the format alone, so one value has
-one pseudonym in every document, different values stay different, and whoever holds
-the key can undo it. Only permuted values change; the text around them stays as it is.
+Found values are validated first: account numbers by their checksum, addresses by range,
+dates by the calendar. What identifies somebody is then read as one number, permuted by a
+keyed Feistel network, and written back in the same format. The number does not depend on
+how a value is written: dates count as days, phone numbers as the digits after the country
+code, e-mail names without regard to case. So one value has one pseudonym in every document,
+different values stay different, and whoever holds the key can undo it. Letters stay within
+their alphabet. Only permuted values change; the text around them stays as it is.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date
+from functools import lru_cache
 from hashlib import blake2s
 from ipaddress import AddressValueError, IPv4Address
 
@@ -21,19 +24,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
-DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-# Days after the 12th: written month first, they cannot be read day first.
-LATE_DAYS = [n for n in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(n).day > 12]
+DIGITS = "0123456789"
+# Days up to the 12th and later ones are permuted apart: which part of a date is the month then stays as clear as it was.
+DAYS = [date.fromordinal(n) for n in range(date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal() + 1)]
+DAYS = {late: [d for d in DAYS if (d.day > 12) == late] for late in (False, True)}
+# Country calling codes: one or two digits where listed, else three.
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})")
 
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w+-][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.+\u0300-\u036f-])[\w+-][\w.+\u0300-\u036f-]*@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?i:\b(?:token|secret|password|api_?key)\b\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9_-]{16,})",
-    "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
-    "date": r"(?<![\d-])(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?![\d-])|(?<![\d./])(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4})(?![\d/])",
-    "phone": r"(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)|(?<![\w.+/-])(?P<trunk>1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
-    "account": r"(?<![\w-])\d{4}(?:[ -]?\d){9,15}(?![\w-])",
-    "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "address": r"(?<![\w.])(?a:\d{1,3}(?:\.\d{1,3}){3})(?![\d.]*\d)",
+    "date": r"(?a:(?<![\d-])(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?![\d-])|(?<![\d./])(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4})(?![\d/]))",
+    "phone": r"(?<!\w)(?a:\+\d{1,3}[ -]?(?:\(0\) ?)?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3})(?!\d)|(?<![\w.+/-])(?a:(?P<trunk>1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])",
+    "account": r"(?<![\w-])(?a:\d{4}(?:[ -]?\d){9,15})(?![\w-])",
+    "identity": r"(?<![\d-])(?a:\d{3}-\d{2}-\d{4})(?![\d-])",
 }
 FIND = re.compile("|".join(f"(?P<{kind}_>{pattern})" for kind, pattern in PATTERNS.items()))
 
@@ -56,9 +61,28 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
             return value
 
 
+def _block(c: str) -> range:
+    """Code points searched for the alphabet of ``c``; Greek and Cyrillic letters of one case spread over more than 128."""
+    wide = 256 if c > "\xff" else 128
+    return range(ord(c) // wide * wide, (ord(c) // wide + 1) * wide)
+
+
+def _has_case(c: str) -> bool:
+    """Whether ``c`` can change case and back without leaving its alphabet."""
+    low, up = c.lower(), c.upper()
+    return low != up and c in (low, up) and len(low) == len(up) == 1 and (up.lower(), low.upper()) == (low, up) and _block(low) == _block(up)
+
+
+@lru_cache(4096)
+def _alphabet(c: str) -> str:
+    """Letters or digits that may stand for ``c``: those of its kind and case nearby."""
+    kind = lambda x: (unicodedata.category(x), _has_case(x), x == x.lower())
+    return "".join(x for x in map(chr, _block(c)) if kind(x) == kind(c)) if c.isalnum() else ""
+
+
 def _characters(text: str, key: bytes, back: bool) -> str:
     """Permute the letters and digits of ``text`` together; each keeps its place and kind."""
-    sets = [next((s for s in (DIGITS, LOWER, UPPER) if c in s), "") for c in text]
+    sets = [_alphabet(c) for c in text]
     value, size = 0, 1
     for c, s in zip(text, sets):
         if s:
@@ -71,46 +95,48 @@ def _characters(text: str, key: bytes, back: bool) -> str:
     return "".join(reversed(out))
 
 
+def _name(text: str, key: bytes, back: bool) -> str:
+    """Permute an e-mail name as if in lower case; capitals then return to their places."""
+    raised = [_has_case(c) and c != c.lower() for c in text]
+    low = "".join(c.lower() if up else c for c, up in zip(text, raised))
+    return "".join(c.upper() if up else c for c, up in zip(_characters(low, key, back), raised))
+
+
 def _luhn(digits: str) -> int:
     """Sum that a valid account number leaves at 0, modulo 10."""
     doubled = (int(d) * 2 for d in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10
 
 
-def _account(text: str, key: bytes, back: bool) -> str:
-    """Permute all digits but the last, which then keeps the checksum as valid or invalid as it was."""
-    last = max(i for i, c in enumerate(text) if c in DIGITS)
-    digits = lambda t: "".join(c for c in t if c in DIGITS)
-    rest = _luhn(digits(text))
-    head = _characters(text[:last], key, back)
-    check = (rest - _luhn(digits(head) + "0")) % 10
-    return head + str(check) + text[last + 1 :]
+def _digits(text: str, key: bytes, back: bool) -> str:
+    """Permute the digits of ``text`` as one number, whatever stands between them."""
+    new = iter(_characters("".join(c for c in text if c in DIGITS), key, back))
+    return "".join(next(new) if c in DIGITS else c for c in text)
 
 
-def _month_first(found: re.Match, key: bytes, back: bool) -> str | None:
-    """Permute a date written month first among the days after the 12th, so that it is read the same way again."""
-    try:
-        at = bisect_left(LATE_DAYS, n := date(int(found["y2"]), int(found["d2"]), int(found["m2"])).toordinal())
-    except ValueError:
-        return None
-    if not FIRST_DAY <= n <= LAST_DAY:
+def _account(text: str, key: bytes, back: bool) -> str | None:
+    """Permute all digits but the last, which makes the checksum right again; numbers without a right one are no accounts."""
+    digits = lambda t: "".join(c for c in t if c in DIGITS)
+    if _luhn(digits(text)):
         return None
-    new = date.fromordinal(LATE_DAYS[permute(at, len(LATE_DAYS), key, back)])
-    return new.strftime(f"%m{found['s']}%d{found['s']}%Y")
+    head = _digits(text[:-1], key, back)
+    return head + str(-_luhn(digits(head) + "0") % 10)
 
 
 def _date(found: re.Match, key: bytes, back: bool) -> str | None:
-    year, month, day = (found[n] or found[n + "2"] for n in "ymd")
-    if found["y2"] and int(month) > 12:
-        return _month_first(found, key, back)
+    """Permute a date; with points or slashes it is read day first, or month first if it only exists that way."""
+    year, month, day = (int(found[n] or found[n + "2"]) for n in "ymd")
+    form = "%Y-%m-%d" if found["y"] else f"%d{found['s']}%m{found['s']}%Y"
+    if found["y2"] and month > 12:
+        month, day, form = day, month, f"%m{found['s']}%d{found['s']}%Y"
     try:
-        ordinal = date(int(year), int(month), int(day)).toordinal()
+        old = date(year, month, day)
     except ValueError:
         return None
-    if not FIRST_DAY <= ordinal <= LAST_DAY:
+    days = DAYS[day > 12]
+    if not days[0].year <= year <= days[-1].year:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(ordinal - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, back))
-    return new.isoformat() if found["y"] else new.strftime(f"%d{found['s']}%m{found['s']}%Y")
+    return days[permute(bisect_left(days, old), len(days), key, back)].strftime(form)
 
 
 def _address(text: str, key: bytes, back: bool) -> str | None:
@@ -131,15 +157,17 @@ def _replacement(found: re.Match, kind: str, key: bytes, back: bool) -> str | No
         return _account(text, key, back)
     if kind == "email":
         name, domain = text.split("@")
-        return f"{_characters(name, key, back)}@{domain}"
+        return f"{_name(name, key, back)}@{domain}"
     if kind == "secret":
         start = found.start("secret") - found.start()
         return text[:start] + _characters(text[start:], key, back)
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=[ (-])", text)
-        start = country.end() if country else len(found["trunk"] or "") or int(text[0] == "+")
-        return text[:start] + _characters(text[start:], key, back)
-    return _characters(text, key, back)
+        country = COUNTRY.match(text)
+        start = country.end() if country else len(found["trunk"] or "")
+        trunk = re.compile(r"[ -]?\(0\)").match(text, start)
+        start = trunk.end() if trunk else start
+        return text[:start] + _digits(text[start:], key, back)
+    return _digits(text, key, back)
 
 
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
@@ -149,7 +177,7 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
     def swap(found: re.Match) -> str:
         kind = next(k for k in PATTERNS if found[f"{k}_"] is not None)
         new = _replacement(found, kind, blake2s(kind.encode(), key=key).digest(), back)
-        if new is None:
+        if new is None or new == found[0]:
             return found[0]
         counts[kind] = counts.get(kind, 0) + 1
         return new

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatvault.session import run_dir
 
@@ -40,6 +41,30 @@ def numbered(spark: SparkSession, df: DataFrame, order: list[str], name: str) ->
     return rows.withColumn("rank", start + F.col("_at")).drop("_part", "_at")
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for a broadcast join when it has at most ``rows`` (narrow) rows; else Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= rows else df
+def _width(kind: T.DataType, value: Column) -> Column:
+    """About how many bytes ``value`` takes in a broadcast table."""
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):
+            each = F.transform(value, lambda v: _width(kind.elementType, v))
+            size = F.aggregate(each, F.lit(0).cast("long"), lambda total, v: total + v)
+        else:
+            size = F.size(value).cast("long") * 8
+    elif isinstance(kind, T.StructType):
+        size = sum((_width(f.dataType, value[f.name]) for f in kind), F.lit(0).cast("long"))
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value).cast("long")
+    elif isinstance(kind, (T.MapType, T.VariantType)):
+        size = F.octet_length(F.to_json(value)).cast("long")
+    else:
+        return F.lit(8).cast("long")
+    return F.coalesce(size, F.lit(0)) + 8
+
+
+def broadcast_if_small(df: DataFrame, most_bytes: int = 96 << 20) -> DataFrame:
+    """``df`` marked for a broadcast join when all its values take at most ``most_bytes``; else Spark shuffles both sides.
+
+    Sizes are summed over all rows, so long lists and texts count in full, with 32 bytes for each row's place in the hash table.
+    """
+    row = sum((_width(f.dataType, F.col(f"`{f.name}`")) for f in df.schema), F.lit(32).cast("long"))
+    total = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if total <= most_bytes else df

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatvault.llm import curriculum, phrase_index, pseudonyms, quality, token_files, toxicity
+from flatvault.llm.tables import broadcast_if_small
 
 ODD = [(900, None), (901, ""), (902, " \n"), (None, "no id"), (904, "same same"), (904, "same same")]
 SCHEMA = "doc_id long, text string, source string, term int"
@@ -125,3 +126,35 @@ def test_month_first_dates_and_national_phone_numbers():
         assert pseudonyms.pseudonymise(hidden, b"k", back=True)[0] == f"on {text}, or"
     for text in ("13/32/1999", "02/30/1999", "12/31/1899"):
         assert pseudonyms.pseudonymise(text, b"k") == (text, {})
+
+
+def test_pseudonyms_link_equal_values_and_hide_every_letter():
+    hide = lambda text: pseudonyms.pseudonymise(text, b"k")
+    # Made-up names, numbers and dates.
+    for name in ("иван.петров", "élodie", "e\u0301lodie", "ΝΙΚΟΣ", "Straße.Ÿµ", "山田", "İı"):
+        new, counts = hide(f"{name}@example.ru")
+        assert counts == {"email": 1} and new.endswith("@example.ru") and len(new) == len(name) + 11
+        assert sum(a == b for a, b in zip(new, name) if a.isalpha()) <= len(name) // 3
+        assert pseudonyms.pseudonymise(new, b"k", back=True)[0] == f"{name}@example.ru"
+    assert hide("Jo.Doe@example.com")[0].lower() == hide("jo.doe@example.com")[0]
+    assert hide("иван@пример.рф")[1] == {"email": 1}
+    phones = ["+15555550100", "+1 555 555 0100", "+1 (555) 555-0100", "(555) 555-0100", "1-555-555-0100", "555.555.0100"]
+    assert len({"".join(c for c in hide(p)[0] if c.isdigit())[-10:] for p in phones}) == 1
+    assert hide("+44 (0)20 7946 0958")[0].startswith("+44 (0)")
+    iso, first, last = (hide(d)[0] for d in ("1999-12-31", "12/31/1999", "31.12.1999"))
+    year, month, day = iso.split("-")
+    assert (first, last) == (f"{month}/{day}/{year}", f"{day}.{month}.{year}") and iso != "1999-12-31"
+    assert hide("4111 1111 1111 1111")[0].replace(" ", "") == hide("4111111111111111")[0] != "4111111111111111"
+    for text in ("1700000000000", "4111 1111 1111 1112", "v1.2.3.4", "1999-02-30", "+", "@", "a@b"):
+        assert hide(text) == (text, {})
+    for text in (*phones, "+44 (0)20 7946 0958", "+7 999 123-45-67", "1999-12-31", "12/31/1999", "05/04/2000", "4111 1111 1111 1111", "123-45-6789", "10.0.0.7"):
+        assert pseudonyms.pseudonymise(hide(text)[0], b"k", back=True)[0] == text != hide(text)[0]
+
+
+def test_broadcasts_are_limited_by_bytes(spark):
+    hint = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    rows = spark.range(100).select("id", F.lit("x" * 1000).alias("text"), F.array(F.struct("id", F.array(F.lit("yy")))).alias("list"))
+    assert hint(broadcast_if_small(rows)) and hint(broadcast_if_small(rows.select("id"), 4000)) and hint(broadcast_if_small(rows.limit(0), 0))
+    assert not hint(broadcast_if_small(rows, 100_000))
+    longer = rows.select("id", F.array_repeat("id", 1000).alias("ids"))
+    assert not hint(broadcast_if_small(longer, 800_000)) and hint(broadcast_if_small(longer, 810_000))
