@@ -44,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the documents in the order they were stored; returns where each document starts."""
-    order = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    # Part numbers are compared as numbers: they have five digits only up to 99999.
+    file = F.col("_metadata.file_name")
+    order = (F.regexp_extract(file, r"^part-(\d{1,9})", 1).try_cast("long"), file, F.col("_metadata.row_index"))
     try:
         docs.select(*order)
     except AnalysisException:  # not read from files, so there is no stored order
