@@ -38,3 +38,16 @@ def test_plan_has_no_python_or_nested_loops(spark, module, name, fn):
         plan = plan.replace("ArrowEvalPython", "").replace("pythonUDF", "")
     for word in BANNED:
         assert word not in plan, f"{module}.{name} plans {word}"
+
+
+@pytest.mark.parametrize("name", ["first_snapshot_delta"])
+def test_snapshots_other_than_the_first_are_not_shuffled(spark, name):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be broadcast unasked
+    try:
+        df = getattr(offers, name)(spark, os.path.join(data_root(), "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert "SortMergeJoin [dataflow_id" not in plan
