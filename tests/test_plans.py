@@ -40,7 +40,7 @@ def test_plan_has_no_python_or_nested_loops(spark, module, name, fn):
         assert word not in plan, f"{module}.{name} plans {word}"
 
 
-@pytest.mark.parametrize("name", ["first_snapshot_delta", "new_offers", "changed_offers"])
+@pytest.mark.parametrize("name", ["first_snapshot_delta", "new_offers", "changed_offers", "deleted_offers"])
 def test_snapshots_other_than_the_first_are_not_shuffled(spark, name):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     usual = spark.conf.get(threshold)
