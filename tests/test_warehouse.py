@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from flatvault.operators import history
 from flatvault.operators.offers import satellite_delta
-from flatvault.plans import offers, warehouse
-from flatvault.plans.warehouse import OfferWarehouse
+from flatvault.plans import offers, sync, warehouse
+from flatvault.plans.warehouse import OfferWarehouse, append_versions
 from flatvault.schema import BASE_SCHEMAS, SATELLITE_COLUMNS
 from flatvault.sources import layers
 from flatvault.sources.tables import read_table
@@ -196,3 +200,30 @@ def test_satellite_load_replayed_over_its_own_output(spark, scratch):
     rows = warehouse.load_satellite(spark, landed, wh, "first")
     assert canon(rows.collect()) == canon(offers.load_offer_satellite(spark, tables).collect())
     assert warehouse.load_satellite(spark, landed, wh, "second").collect() == []
+
+
+def _staged_columns(spark, root: str) -> set[str]:
+    """Columns of all tables that a load wrote on its way."""
+    folders = {os.path.dirname(f) for f in glob.glob(f"{root}/**/staging/**/*.parquet", recursive=True)}
+    return {c for f in folders for c in spark.read.parquet(f).columns}
+
+
+@pytest.mark.parametrize("plans,load", [(warehouse, "load_offer_satellite_table")])
+def test_load_writes_no_payload_of_unchanged_rows(spark, scratch, monkeypatch, plans, load):
+    monkeypatch.setattr(plans, "run_dir", lambda spark, job: f"{scratch}/{job}")
+    getattr(plans, load)(spark, os.path.join(data_root(), "sf0.001"))
+    staged = _staged_columns(spark, scratch)
+    assert "hash" in staged and "payload" not in staged
+
+
+def test_payload_that_counts_is_the_smallest_of_equal_hashes(spark, scratch):
+    # Made-up offer landed three times at once: NULL and empty text hash alike, and NULL comes first.
+    tables = os.path.join(data_root(), "sf0.001")
+    one = read_table(spark, tables, "offer_snapshots").where("id_offer IS NOT NULL AND address IS NOT NULL").limit(1)
+    one = one.withColumn("dataflow_id", F.lit("made-up")).withColumn("repair", F.lit(""))
+    rows = one.unionByName(one.withColumn("repair", F.lit(None).cast("string"))).unionByName(one)
+    spark.createDataFrame(rows.collect(), rows.schema).write.parquet(f"{scratch}/landed")
+    wh = OfferWarehouse(spark, tables, f"{scratch}/wh", base=())
+    append_versions(spark, spark.read.parquet(f"{scratch}/landed"), wh, wh.state_before("first", None), None, "first")
+    got = wh.satellite().select("repair", "delete_flg").collect()
+    assert [tuple(r) for r in got] == [(None, 0)]
