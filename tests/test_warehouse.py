@@ -208,7 +208,7 @@ def _staged_columns(spark, root: str) -> set[str]:
     return {c for f in folders for c in spark.read.parquet(f).columns}
 
 
-@pytest.mark.parametrize("plans,load", [(warehouse, "load_offer_satellite_table"), (warehouse, "refresh_offer_warehouse"), (warehouse, "advance_load_cuts"), (sync, "sync_serving_table")])
+@pytest.mark.parametrize("plans,load", [(warehouse, "load_offer_satellite_table"), (warehouse, "refresh_offer_warehouse"), (warehouse, "advance_load_cuts"), (sync, "sync_serving_table"), (warehouse, "first_offer_load")])
 def test_load_writes_no_payload_of_unchanged_rows(spark, scratch, monkeypatch, plans, load):
     monkeypatch.setattr(plans, "run_dir", lambda spark, job: f"{scratch}/{job}")
     getattr(plans, load)(spark, os.path.join(data_root(), "sf0.001"))
