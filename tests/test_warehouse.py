@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatvault.operators import history
-from flatvault.operators.offers import satellite_delta
+from flatvault.operators.offers import likely_matches, satellite_delta
 from flatvault.plans import offers, sync, warehouse
 from flatvault.plans.warehouse import OfferWarehouse, append_versions
 from flatvault.schema import BASE_SCHEMAS, SATELLITE_COLUMNS
@@ -216,6 +216,32 @@ def test_load_writes_no_payload_of_unchanged_rows(spark, scratch, monkeypatch, p
     assert "hash" in staged and "payload" not in staged
 
 
+@pytest.mark.parametrize("plans,load", [(sync, "sync_serving_table")])
+def test_load_leaves_out_unchanged_rows_before_the_shuffle(spark, scratch, monkeypatch, plans, load):
+    monkeypatch.setattr(plans, "run_dir", lambda spark, job: f"{scratch}/{job}")
+    written, append = {}, OfferWarehouse.append
+
+    def watched(wh, rows, table, step):
+        written.setdefault(table, rows)
+        append(wh, rows, table, step)
+
+    monkeypatch.setattr(OfferWarehouse, "append", watched)
+    getattr(plans, load)(spark, os.path.join(data_root(), "sf0.001"))
+    plan = written[warehouse.SATELLITE]._jdf.queryExecution().executedPlan().toString()
+    # The plan lists each step before its inputs: landed rows meet the marks of changed keys, then go to a shuffle.
+    lookup = plan[plan.index("ShuffledHashJoin [dataflow_id") :]
+    assert lookup.index("Exchange hashpartitioning(dataflow_id") < lookup.index("BroadcastHashJoin [_word") < lookup.index("FileScan")
+
+
+def test_likely_matches_keep_every_wanted_row_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id AS a", "if(id % 10 = 0, NULL, cast(id AS string)) AS b", "'x' AS c")
+    wanted = rows.where("a % 1000 = 1").select("a", "b")
+    found = likely_matches(rows, wanted, ["a", "b"])
+    assert found.columns == ["a", "b", "c"]
+    assert found.where("a % 1000 = 1").count() == 100 and found.count() < 110
+    assert likely_matches(rows, wanted.limit(0), ["a", "b"]).count() == 0
+
+
 def test_payload_that_counts_is_the_smallest_of_equal_hashes(spark, scratch):
     # Made-up offer landed three times at once: NULL and empty text hash alike, and NULL comes first.
     tables = os.path.join(data_root(), "sf0.001")
