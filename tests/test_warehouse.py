@@ -216,7 +216,7 @@ def test_load_writes_no_payload_of_unchanged_rows(spark, scratch, monkeypatch, p
     assert "hash" in staged and "payload" not in staged
 
 
-@pytest.mark.parametrize("plans,load", [(sync, "sync_serving_table")])
+@pytest.mark.parametrize("plans,load", [(warehouse, "advance_load_cuts"), (sync, "sync_serving_table")])
 def test_load_leaves_out_unchanged_rows_before_the_shuffle(spark, scratch, monkeypatch, plans, load):
     monkeypatch.setattr(plans, "run_dir", lambda spark, job: f"{scratch}/{job}")
     written, append = {}, OfferWarehouse.append
